@@ -1,0 +1,77 @@
+"""As-of join: attach to each row the latest matching row at or before it.
+
+Spark has no as-of join, and the obvious window over all rows of a key
+puts a hot key (a default device id with a large share of all logs) into a
+single task. Instead the time axis is cut into buckets:
+
+1. Within each (key, bucket) a running ``last`` over the merged, time-ordered
+   rows finds the latest right-side row at or before each left-side row.
+2. Each (key, bucket) gets the latest right-side row of all *earlier*
+   buckets of its key, from a window over one aggregated row per
+   (key, bucket); a key's rows there are bounded by the number of buckets.
+3. A left-side row takes (1) when found, otherwise (2).
+
+No task ever holds more than one bucket of one key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def latest_at_or_before(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    time_col: str,
+    right_order: str,
+    right_payload: list[str],
+    bucket_ms: int = 3_600_000,
+    match_col: str = "match",
+) -> DataFrame:
+    """Add ``match_col``: the right row of the same key with the largest
+    ``time_col`` not after the left row's, ties to the larger ``right_order``.
+
+    ``match_col`` is a struct (time_col, right_order, *right_payload), NULL
+    when no right row qualifies. Left rows must have a non-NULL key.
+    Returns every column of ``left`` plus ``match_col``.
+    """
+    left_cols = left.columns
+    bucket = F.floor(F.col(time_col) / F.lit(bucket_ms))
+    match_struct = F.struct(
+        F.col(time_col).alias("t"), F.col(right_order).alias("o"), *[F.col(c) for c in right_payload]
+    )
+    r = right.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"),
+        bucket.alias("_b"),
+        F.col(time_col).alias("_t"),
+        F.lit(0).alias("_side"),
+        F.col(right_order).cast("long").alias("_o"),
+        match_struct.alias("_m"),
+        F.lit(None).cast(left.select(F.struct(*left_cols).alias("s")).schema["s"].dataType).alias("_l"),
+    )
+    lft = left.select(
+        F.col(key).alias("_k"),
+        bucket.alias("_b"),
+        F.col(time_col).alias("_t"),
+        F.lit(1).alias("_side"),
+        F.lit(None).cast("long").alias("_o"),
+        F.lit(None).cast(r.schema["_m"].dataType).alias("_m"),
+        F.struct(*left_cols).alias("_l"),
+    )
+    merged = r.unionByName(lft)
+    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_o").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    with_last = merged.withColumn("_in", F.last("_m", ignorenulls=True).over(in_bucket)).where(
+        F.col("_side") == 1
+    )
+    per_bucket = merged.groupBy("_k", "_b").agg(F.max("_m").alias("_bm"))
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("_k", "_b", F.max("_bm").over(earlier).alias("_carry"))
+    joined = with_last.join(carry, ["_k", "_b"], "left")
+    return joined.select(
+        *[F.col(f"_l.{c}").alias(c) for c in left_cols],
+        F.coalesce(F.col("_in"), F.col("_carry")).alias(match_col),
+    )
