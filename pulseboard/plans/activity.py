@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions import has_user, label, whole_years
-from pulseboard.functions.time import hour_labels
 from pulseboard.operators.activity import (
     active_days,
     first_launch_per_day,
     first_seen,
     on_day,
 )
+from pulseboard.operators.graph import connected_components
 from pulseboard.operators.logs import EVENT, STARTUP, startup_logs
 from pulseboard.plans.common import launches, logs, report_day_or_latest
 from pulseboard.sources import read_table
@@ -296,3 +296,25 @@ def dau_by_gender_age(spark: SparkSession, data_dir: str) -> DataFrame:
         F.upper(F.trim(F.col("gender"))).alias("gender"),
         age_band(age).alias("age_band"),
     ).agg(F.count(F.lit(1)).alias("users"))
+
+
+def device_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and users linked by appearing in the same log, as connected groups.
+
+    Nodes are 'mid:<mid>' and 'uid:<uid>'; a group is named after its
+    smallest node label and reports its number of nodes.
+    """
+    rows = logs(spark, data_dir).where(
+        F.col("log_type").isin(STARTUP, EVENT) & F.col("mid").isNotNull() & has_user(F.col("uid"))
+    )
+    edges = rows.select(
+        F.concat(F.lit("mid:"), F.col("mid")).alias("src"),
+        F.concat(F.lit("uid:"), F.col("uid")).alias("dst"),
+    ).distinct()
+    comps = connected_components(edges)
+    return comps.select(
+        F.substring_index(F.col("node"), ":", 1).alias("node_type"),
+        F.expr("substring(node, instr(node, ':') + 1)").alias("node_id"),
+        "component",
+        F.col("size").cast("long").alias("size"),
+    )

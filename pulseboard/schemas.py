@@ -134,3 +134,37 @@ SALE_DETAIL_COLUMNS = [
     "sku_category2_name", "sku_category3_name", "spu_id", "sku_num",
     "order_count", "order_amount",
 ]
+
+_DEC = T.DecimalType(16, 2)
+_AMT = T.DecimalType(26, 2)
+
+SALE_DETAIL_SCHEMA = _struct(
+    ("dt", _S), ("user_id", _S), ("sku_id", _S), ("user_gender", _S), ("user_age", _I),
+    ("user_level", _I), ("order_price", _DEC), ("sku_name", _S), ("sku_tm_id", _S),
+    ("sku_category1_id", _S), ("sku_category2_id", _S), ("sku_category3_id", _S),
+    ("sku_category1_name", _S), ("sku_category2_name", _S), ("sku_category3_name", _S),
+    ("spu_id", _S), ("sku_num", _L), ("order_count", _L), ("order_amount", _AMT),
+)
+
+DAU_SCHEMA = _struct(
+    ("log_date", _S), ("uid", _S), ("mid", _S), ("app_id", _S), ("area", _S), ("os", _S),
+    ("channel", _S), ("version", _S), ("log_type", _S), ("ts", _L), ("log_hour", _S),
+    ("msg_id", _L),
+)
+
+EVENT_SCHEMA = _struct(
+    ("msg_id", _L), ("mid", _S), ("uid", _S), ("app_id", _S), ("area", _S), ("os", _S),
+    ("event_id", _S), ("page_id", _I), ("next_page_id", _I), ("item_id", _L), ("ts", _L),
+    ("log_date", _S), ("log_hour", _S),
+)
+
+ORDER_SCHEMA = T.StructType(
+    [T.StructField(n, _DEC if n == "total_amount" else _S, True) for n in ORDER_COLUMNS]
+    + [T.StructField("executed_ms", _L, True), T.StructField("entry_id", _L, True),
+       T.StructField("row_index", _I, True)]
+)
+
+#: Routed and archived logs: one row per message.
+STAMPED_SCHEMA = _struct(
+    ("msg_id", _L), ("received_ms", _L), ("log_date", _S), ("route", _S), ("stamped", _S),
+)
