@@ -126,7 +126,7 @@ def route_of(log_type):
     return F.when(log_type == STARTUP, F.lit(STARTUP)).when(log_type == EVENT, F.lit(EVENT))
 
 
-def stamp_and_route(app_logs: DataFrame) -> DataFrame:
+def stamp_and_route(app_logs: DataFrame, keep_body: bool = False) -> DataFrame:
     """Stamp each log with its receive time and pick its route.
 
     Columns: msg_id, received_ms, log_date, route, stamped. The body is
@@ -143,4 +143,5 @@ def stamp_and_route(app_logs: DataFrame) -> DataFrame:
         utc_day(F.col("received_ms")).alias("log_date"),
         route_of(log_type).alias("route"),
         F.when(fields.isNotNull(), F.to_json(F.map_concat(kept, stamp))).alias("stamped"),
+        *(["body"] if keep_body else []),
     )
