@@ -65,7 +65,7 @@ def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("order_user").alias("user_id"),
         id_text(F.col("sku_id")).alias("sku_id"),
         "user_gender",
-        whole_years(F.col("birthday"), F.col("dt").cast("date")).alias("user_age"),
+        whole_years(F.col("birthday"), F.col("dt").try_cast("date")).alias("user_age"),
         "user_level",
         F.col("price").alias("order_price"),
         "sku_name",
