@@ -33,11 +33,14 @@ def parse_logs(app_logs: DataFrame, with_ints: bool = False) -> DataFrame:
     ``with_ints``, page_id, next_page_id, item_id, client_ts. Fields of a
     body that is not a JSON object are NULL.
     """
+    # Each body is parsed once: the parsed structs pass through a one-row
+    # generator, which predicates are not pushed below, so a filter on a
+    # field never re-evaluates the parser in the scan.
+    parsed_fields = [parse_text_fields(F.col("body")).alias("_t")]
+    if with_ints:
+        parsed_fields.append(parse_int_fields(F.col("body")).alias("_n"))
     parsed = app_logs.select(
-        "msg_id",
-        "received_ms",
-        parse_text_fields(F.col("body")).alias("_t"),
-        *([parse_int_fields(F.col("body")).alias("_n")] if with_ints else []),
+        "msg_id", "received_ms", F.inline(F.array(F.struct(*parsed_fields)))
     )
     obj = is_object(F.col("_t"))
 

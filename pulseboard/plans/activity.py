@@ -219,14 +219,15 @@ def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: Relative standard deviation of the HyperLogLog++ sketch behind dau_approx.
-DAU_APPROX_RSD = 0.005
+DAU_APPROX_RSD = 0.01
 
 
 def dau_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily active users per day from a HyperLogLog++ sketch.
 
-    The sketch's relative standard deviation is 0.5%, so an estimate stays
-    within 3% of the exact count (six standard deviations). Repeated rows
+    The sketch's relative standard deviation is 1%, so an estimate stays
+    within 3% of the exact count with three-sigma confidence; small counts
+    are estimated by linear counting and are nearly exact. Repeated rows
     leave a sketch unchanged.
     """
     rows = launches(spark, data_dir)

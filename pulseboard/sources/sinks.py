@@ -68,9 +68,10 @@ def upsert_partitions(
     if not days:
         return
     stored = read_partitioned(spark, path, new_rows.schema, partition_col)
-    combined = new_rows
-    if stored is not None:
-        touched = stored.where(F.col(partition_col).isin(days))
-        combined = touched.unionByName(new_rows)
-    merged = merge(combined).select(*new_rows.columns).checkpoint(eager=True)
+    if stored is None:
+        # Nothing stored yet: no read of the target, so no need to cut it off.
+        overwrite_partitions(merge(new_rows).select(*new_rows.columns), path, partition_col)
+        return
+    touched = stored.where(F.col(partition_col).isin(days))
+    merged = merge(touched.unionByName(new_rows)).select(*new_rows.columns).checkpoint(eager=True)
     overwrite_partitions(merged, path, partition_col)

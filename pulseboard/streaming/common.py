@@ -10,6 +10,7 @@ already stored for the days the batch touches (earlier batches only).
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,3 +91,17 @@ def write_batch(df: DataFrame, path: str, day_col: str, epoch_id: int, fmt: str
 
 def with_batch_col(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
+
+
+#: Spark jobs a batch may run at the same time for independent outputs.
+PARALLEL_WRITES = 8
+
+
+def run_concurrently(tasks: list[Callable[[], None]]) -> None:
+    """Run independent Spark actions from threads, so small jobs overlap;
+    re-raise the first failure."""
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tasks))) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()

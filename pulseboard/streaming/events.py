@@ -20,6 +20,7 @@ from pulseboard.functions import has_user
 from pulseboard.operators.logs import decode_events
 from pulseboard.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from pulseboard.sources import read_stream
+from pulseboard.sources.tables import spread_on_key
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
 from pulseboard.streaming.common import (
     job_paths,
@@ -46,9 +47,10 @@ HOURLY_SCHEMA = T.StructType(
 
 def append_events(batch: DataFrame, table_path: str, epoch_id: int) -> DataFrame:
     """Store the batch's new events; returns them."""
-    rows = decode_events(batch).select(*EVENT_COLUMNS)
+    rows = decode_events(spread_on_key(batch, "msg_id")).select(*EVENT_COLUMNS).persist()
     new = unseen_rows(rows, table_path, STORED_EVENTS, "msg_id", "log_date", epoch_id).persist()
     write_batch(new, table_path, "log_date", epoch_id)
+    rows.unpersist()
     return new
 
 

@@ -22,10 +22,12 @@ from pyspark.sql import types as T
 
 from pulseboard.operators.logs import EVENT, STARTUP, route_of, stamp_and_route
 from pulseboard.sources import read_stream
+from pulseboard.sources.tables import spread_on_key
 from pulseboard.sources.sinks import read_partitioned
 from pulseboard.streaming.common import (
     BATCH_COL,
     job_paths,
+    run_concurrently,
     run_until_done,
     start_batches,
     unseen_rows,
@@ -62,26 +64,41 @@ def output_paths(base: str) -> dict[str, str]:
 def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
     """Stamp, archive, route and quarantine one batch of received logs."""
     paths = output_paths(base)
-    stamped = stamp_and_route(batch, keep_body=True).dropDuplicates(["msg_id"])
+    stamped = (
+        stamp_and_route(spread_on_key(batch, "msg_id"), keep_body=True)
+        .dropDuplicates(["msg_id"])
+        .persist()
+    )
     new = unseen_rows(stamped, paths["ledger"], LEDGER_SCHEMA, "msg_id", "log_date", epoch_id).persist()
     archive_line = F.to_json(
         F.struct("msg_id", "received_ms", "route", F.parse_json(F.col("stamped")).alias("log"))
     )
-    write_batch(
-        new.where(F.col("stamped").isNotNull()).select(archive_line.alias("value"), "log_date"),
-        paths["archive"], "log_date", epoch_id, fmt="text",
-    )
-    for route in ROUTES:
-        write_batch(
-            new.where(F.col("route") == route).select("msg_id", "stamped", "log_date"),
-            paths[route], "log_date", epoch_id,
-        )
-    write_batch(
-        new.where(F.col("stamped").isNull()).select("msg_id", "received_ms", "body", "log_date"),
-        paths["quarantine"], "log_date", epoch_id,
+    outputs = [
+        (
+            new.where(F.col("stamped").isNotNull()).select(archive_line.alias("value"), "log_date"),
+            paths["archive"],
+            "text",
+        ),
+        (
+            new.where(F.col("stamped").isNull()).select("msg_id", "received_ms", "body", "log_date"),
+            paths["quarantine"],
+            "parquet",
+        ),
+    ] + [
+        (new.where(F.col("route") == r).select("msg_id", "stamped", "log_date"), paths[r], "parquet")
+        for r in ROUTES
+    ]
+    run_concurrently(
+        [
+            (lambda df=df, path=path, fmt=fmt: write_batch(df, path, "log_date", epoch_id, fmt=fmt))
+            for df, path, fmt in outputs
+        ]
     )
+    # The ledger is written last: a batch replayed after a failure rewrites
+    # its own partitions of every output, whatever was written before.
     write_batch(new.select("msg_id", "log_date"), paths["ledger"], "log_date", epoch_id)
     new.unpersist()
+    stamped.unpersist()
 
 
 def read_archive(spark: SparkSession, base: str) -> DataFrame | None:
@@ -161,19 +178,21 @@ def replay_days(spark: SparkSession, base: str, first_day: str, last_day: str) -
     )
     days = [r[0] for r in logs.select("log_date").distinct().collect()]
     paths = output_paths(base)
-    for route in ROUTES:
-        routed = logs.where(F.col("route") == route).select("msg_id", "stamped", "log_date")
-        for day in days:
-            # Replace the whole day folder: all batch partitions of that day.
-            (
-                routed.where(F.col("log_date") == day)
-                .drop("log_date")
-                .withColumn(BATCH_COL, F.lit(REPLAY_BATCH).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy(BATCH_COL)
-                .parquet(f"{paths[route]}/log_date={day}")
-            )
+
+    def replace_day(route: str, day: str) -> None:
+        # Replace the whole day folder: all batch partitions of that day.
+        (
+            logs.where((F.col("route") == route) & (F.col("log_date") == day))
+            .select("msg_id", "stamped", F.lit(REPLAY_BATCH).cast("long").alias(BATCH_COL))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(BATCH_COL)
+            .parquet(f"{paths[route]}/log_date={day}")
+        )
+
+    run_concurrently(
+        [(lambda r=r, d=d: replace_day(r, d)) for r in ROUTES for d in days]
+    )
 
 
 def log_archive_replay(

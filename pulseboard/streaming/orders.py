@@ -27,6 +27,7 @@ from pulseboard.operators.orders import (
 )
 from pulseboard.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from pulseboard.sources import read_stream, read_table
+from pulseboard.sources.tables import spread_on_key
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned, upsert_partitions
 from pulseboard.streaming.common import (
     job_paths,
@@ -90,14 +91,16 @@ def reject_rows(entries: DataFrame) -> DataFrame:
 
 def merge_orders(batch: DataFrame, table_path: str, rejects_path: str, epoch_id: int) -> list[str]:
     """Merge one batch of change entries into the order table; returns touched days."""
+    batch = spread_on_key(batch, "entry_id")
     rejects = unseen_rows(
         reject_rows(batch), rejects_path, REJECT_SCHEMA, "reject_key", "change_date", epoch_id
     )
     write_batch(rejects, rejects_path, "change_date", epoch_id)
-    rows = order_rows(batch)
+    rows = order_rows(batch).persist()
     days = sorted(r[0] for r in rows.select("create_date").distinct().collect())
     if days:
         upsert_partitions(rows, table_path, "create_date", keep_latest_order)
+    rows.unpersist()
     return days
 
 
