@@ -20,6 +20,10 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in RAW_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
+        if path.is_dir():
+            path = path / "*.parquet"
+        elif not path.exists():
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
