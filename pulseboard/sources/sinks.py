@@ -75,3 +75,26 @@ def upsert_partitions(
     touched = stored.where(F.col(partition_col).isin(days))
     merged = merge(touched.unionByName(new_rows)).select(*new_rows.columns).checkpoint(eager=True)
     overwrite_partitions(merged, path, partition_col)
+
+
+def read_day(
+    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, day: str
+) -> DataFrame | None:
+    """One day of a day-partitioned table; only that day's folder is listed
+    and read (partition pruning)."""
+    table = read_partitioned(spark, path, schema, partition_col)
+    return None if table is None else table.where(F.col(partition_col) == day)
+
+
+def write_to_topic(rows: DataFrame, bootstrap_servers: str, topic_col: str = "topic") -> None:
+    """Publish rows as unkeyed JSON messages to the topic named in ``topic_col``.
+
+    Needs the Kafka connector on the classpath.
+    """
+    value = F.to_json(F.struct(*[c for c in rows.columns if c != topic_col]))
+    (
+        rows.select(F.col(topic_col).alias("topic"), value.alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
