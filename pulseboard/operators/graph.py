@@ -66,11 +66,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(centres).distinct()
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    diff = x.join(y.withColumn("_y", F.lit(True)), ["a", "b"], "full_outer").where(
-        F.col("_y").isNull() | F.col("_x").isNull()
-    )
-    return diff.limit(1).count() == 0
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge links a leaf to a root: no node is both a parent
+    and a child, and no child has two parents. Each star is then a whole
+    component and its root, the smaller end of every edge, is its smallest
+    node, so the rounds can stop."""
+    two_parents = e.groupBy("a").count().where(F.col("count") > 1)
+    parent_is_child = e.select("b").join(e.select(F.col("a").alias("b")), "b", "left_semi")
+    return two_parents.limit(1).count() == 0 and parent_is_child.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -81,14 +84,12 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     checkpoint_dir(edges.sparkSession)
     e = _oriented(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        if _same(e.withColumn("_x", F.lit(True)), nxt):
-            e = nxt
-            break
-        e = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        rounds += 1
     members = e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         e.select(F.col("b").alias("node"), F.col("b").alias("component"))
     ).distinct()

@@ -132,9 +132,10 @@ def route_of(log_type):
 def stamp_and_route(app_logs: DataFrame, keep_body: bool = False) -> DataFrame:
     """Stamp each log with its receive time and pick its route.
 
-    Columns: msg_id, received_ms, log_date, route, stamped. The body is
-    parsed once, into a map of variants; ``stamped`` is NULL for bodies that
-    are not JSON objects, which go to quarantine.
+    Columns: msg_id, received_ms, log_date, route, stamped (and, with
+    ``keep_body``, the raw body of logs that are not JSON objects). The body
+    is parsed once, into a map of variants; ``stamped`` is NULL for bodies
+    that are not JSON objects, which go to quarantine.
     """
     fields = F.try_parse_json(F.col("body")).try_cast("map<string,variant>")
     log_type = F.try_variant_get(fields["logType"], "$", "string")
@@ -146,5 +147,5 @@ def stamp_and_route(app_logs: DataFrame, keep_body: bool = False) -> DataFrame:
         utc_day(F.col("received_ms")).alias("log_date"),
         route_of(log_type).alias("route"),
         F.when(fields.isNotNull(), F.to_json(F.map_concat(kept, stamp))).alias("stamped"),
-        *(["body"] if keep_body else []),
+        *([F.when(fields.isNull(), F.col("body")).alias("body")] if keep_body else []),
     )

@@ -158,9 +158,8 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily metric against the previous calendar day, in percent."""
     metrics = daily_metrics(spark, data_dir)
-    spans = metrics.groupBy("metric").agg(
-        F.min("day").cast("date").alias("lo"), F.max("day").cast("date").alias("hi")
-    )
+    dated = metrics.withColumn("d", F.col("day").try_cast("date")).where(F.col("d").isNotNull())
+    spans = dated.groupBy("metric").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     calendar = spans.select(
         "metric", F.explode(F.sequence("lo", "hi")).alias("d")
     ).select("metric", F.col("d").cast("string").alias("day"))

@@ -70,6 +70,9 @@ def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
         .persist()
     )
     new = unseen_rows(stamped, paths["ledger"], LEDGER_SCHEMA, "msg_id", "log_date", epoch_id).persist()
+    # Materialize once, so the concurrent writes below share it instead of
+    # each recomputing the batch.
+    new.count()
     archive_line = F.to_json(
         F.struct("msg_id", "received_ms", "route", F.parse_json(F.col("stamped")).alias("log"))
     )
