@@ -313,3 +313,33 @@ def province_amount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             "share"
         ),
     )
+
+
+def new_vs_returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creation day's buyers split into first-time and returning buyers.
+
+    A buyer is a non-empty user_id of a valid order; a buyer's first day is
+    the creation day of their earliest order (smallest create_time).
+    Columns: create_date, buyers, new_buyers, returning_buyers, orders.
+    """
+    rows = valid_orders(spark, data_dir).where(non_empty(F.col("user_id")))
+    firsts = rows.groupBy("user_id").agg(
+        F.substring(F.min("create_time"), 1, 10).alias("first_day")
+    )
+    per_day = rows.groupBy("create_date", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_day.join(firsts, "user_id")
+        .groupBy("create_date")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.count(F.when(F.col("first_day") == F.col("create_date"), 1)).alias("new_buyers"),
+            F.sum("n").cast("long").alias("orders"),
+        )
+        .select(
+            "create_date",
+            "buyers",
+            "new_buyers",
+            (F.col("buyers") - F.col("new_buyers")).alias("returning_buyers"),
+            "orders",
+        )
+    )

@@ -52,6 +52,7 @@ REPORTS = {
     "user_order_summary": orders.user_order_summary,
     "province_sales": orders.province_sales,
     "province_amount_daily": orders.province_amount_daily,
+    "new_vs_returning_buyers": orders.new_vs_returning_buyers,
     "realtime_totals": dashboard.realtime_totals,
     "realtime_hour": dashboard.realtime_hour,
     "hourly_series_map": dashboard.hourly_series_map,
