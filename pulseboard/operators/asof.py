@@ -27,7 +27,7 @@ def latest_at_or_before(
     time_col: str,
     right_order: str,
     right_payload: list[str],
-    bucket_ms: int = 3_600_000,
+    bucket_ms: int = 600_000,
     match_col: str = "match",
 ) -> DataFrame:
     """Add ``match_col``: the right row of the same key with the largest

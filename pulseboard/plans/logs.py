@@ -163,7 +163,7 @@ def item_click_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: Width of the time buckets the as-of join of events to launches works in.
-ATTRIBUTION_BUCKET_MS = 3_600_000
+ATTRIBUTION_BUCKET_MS = 600_000
 
 
 def event_launch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ inference and prunes columns and pushes filters straight into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseboard.schemas import RAW_TABLES
 
@@ -16,37 +17,38 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-#: Row key of each raw fact table: copies of a message or entry share it.
-FACT_KEYS = {"app_logs": "msg_id", "change_entries": "entry_id"}
+#: Raw fact tables: the ones large enough to need every core.
+FACT_TABLES = ("app_logs", "change_entries")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its fixed schema.
 
     A fact table stored in fewer splits than the session has cores (one
-    large row group, say) is hash-spread on its row key so that parsing runs
-    on every core; copies of a row land together, so a later deduplication
-    on that key needs no second shuffle. Large inputs already have many
-    splits and are read as they are.
+    large row group, say) is spread over all cores so that parsing runs in
+    parallel. Large inputs already have many splits and are read as they are.
     """
     schema = RAW_TABLES[name]
     df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    key = FACT_KEYS.get(name)
-    return spread_on_key(df, key) if key is not None else df
+    return spread_small_input(df) if name in FACT_TABLES else df
 
 
-def spread_on_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread ``df`` on ``key`` over all cores when it has fewer
-    partitions than the session has cores; otherwise return it as it is.
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread ``df`` evenly over all cores when it has fewer partitions than
+    the session has cores; otherwise return it as it is.
 
-    Used for raw inputs and for stream micro-batches, which arrive in as
-    many partitions as the files they came from.
+    Rows are hashed on their position (``monotonically_increasing_id``), not
+    on a key, so even a message redelivered a great many times cannot pile
+    up in one task; later deduplication combines copies map-side before its
+    own shuffle. Used for raw inputs and for stream micro-batches, which
+    arrive in as many partitions as the files they came from.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    position = "_row_position"
+    return (
+        df.withColumn(position, F.monotonically_increasing_id())
+        .repartition(cores, position)
+        .drop(position)
+    )

@@ -23,7 +23,7 @@ from pulseboard.operators.logs import parse_logs, startup_logs
 from pulseboard.plans.common import launches
 from pulseboard.schemas import DAU_COLUMNS, DAU_SCHEMA
 from pulseboard.sources import read_stream
-from pulseboard.sources.tables import spread_on_key
+from pulseboard.sources.tables import spread_small_input
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned, upsert_partitions
 from pulseboard.streaming.common import job_paths, run_until_done, start_batches
 
@@ -51,7 +51,7 @@ def launch_rows(app_logs: DataFrame) -> DataFrame:
 
 def merge_launches(batch: DataFrame, table_path: str) -> list[str]:
     """Merge a batch of raw logs into the table; returns the days it touched."""
-    rows = launch_rows(spread_on_key(batch, "msg_id")).persist()
+    rows = launch_rows(spread_small_input(batch)).persist()
     days = sorted(r[0] for r in rows.select("log_date").distinct().collect())
     if days:
         upsert_partitions(rows, table_path, "log_date", keep_first_launch)

@@ -27,7 +27,7 @@ from pulseboard.operators.orders import (
 )
 from pulseboard.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from pulseboard.sources import read_stream, read_table
-from pulseboard.sources.tables import spread_on_key
+from pulseboard.sources.tables import spread_small_input
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned, upsert_partitions
 from pulseboard.streaming.common import (
     job_paths,
@@ -91,7 +91,7 @@ def reject_rows(entries: DataFrame) -> DataFrame:
 
 def merge_orders(batch: DataFrame, table_path: str, rejects_path: str, epoch_id: int) -> list[str]:
     """Merge one batch of change entries into the order table; returns touched days."""
-    batch = spread_on_key(batch, "entry_id")
+    batch = spread_small_input(batch)
     rejects = unseen_rows(
         reject_rows(batch), rejects_path, REJECT_SCHEMA, "reject_key", "change_date", epoch_id
     )
