@@ -2,25 +2,17 @@
 
 Tables are Parquet folders partitioned by a day column. A write replaces
 only the partitions present in the written rows (dynamic partition
-overwrite) and leaves all other days untouched.
-
-An upsert reads the touched days back, merges them with the new rows and
-rewrites those days. The merged rows are checkpointed first, into the
-session's shared checkpoint folder, so the rewrite never reads the files it
-is replacing. On a table format with ``MERGE INTO`` (Delta, Iceberg) the
-same function body becomes a single merge statement.
+overwrite) and leaves all other days untouched. The streaming jobs build
+their merge-on-read tables on these (see ``pulseboard.streaming.common``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.session import checkpoint_dir
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -50,33 +42,6 @@ def read_partitioned(
         raise
 
 
-def upsert_partitions(
-    new_rows: DataFrame,
-    path: str,
-    partition_col: str,
-    merge: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge new rows into the days they touch and rewrite only those days.
-
-    ``merge`` turns the union of stored and new rows into the rows to keep;
-    it must be idempotent (merging the same rows twice changes nothing) so
-    a replayed batch leaves the table unchanged.
-    """
-    spark = new_rows.sparkSession
-    checkpoint_dir(spark)
-    days = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-    if not days:
-        return
-    stored = read_partitioned(spark, path, new_rows.schema, partition_col)
-    if stored is None:
-        # Nothing stored yet: no read of the target, so no need to cut it off.
-        overwrite_partitions(merge(new_rows).select(*new_rows.columns), path, partition_col)
-        return
-    touched = stored.where(F.col(partition_col).isin(days))
-    merged = merge(touched.unionByName(new_rows)).select(*new_rows.columns).checkpoint(eager=True)
-    overwrite_partitions(merged, path, partition_col)
-
-
 def read_day(
     spark: SparkSession, path: str, schema: T.StructType, partition_col: str, day: str
 ) -> DataFrame | None:

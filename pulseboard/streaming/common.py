@@ -9,6 +9,7 @@ already stored for the days the batch touches (earlier batches only).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -105,3 +106,72 @@ def run_concurrently(tasks: list[Callable[[], None]]) -> None:
     with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tasks))) as pool:
         for future in [pool.submit(t) for t in tasks]:
             future.result()
+
+
+def append_improvements(
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    keys: list[str],
+    rank: Callable[[], F.Column],
+    day_col: str,
+    days: list[str],
+    epoch_id: int,
+    smallest_wins: bool,
+) -> None:
+    """Append only the rows that would change a merge-on-read table.
+
+    The table keeps every batch's rows in its own (day, batch_id) partitions
+    and readers take, per key, the row with the smallest (or largest)
+    ``rank()`` struct. A row of this batch is written when its key is new in
+    ``days`` or it beats the best stored row of earlier batches; the stored
+    side reads only the key and rank columns of those days. Per batch the
+    cost follows the batch, not the table, and a replayed batch rewrites its
+    own partitions.
+    """
+    stored = read_partitioned(rows.sparkSession, path, schema, day_col)
+    if stored is not None:
+        pick = F.min if smallest_wins else F.max
+        best = (
+            stored.where(F.col(day_col).isin(days) & (F.col(BATCH_COL) != F.lit(epoch_id)))
+            .groupBy(*keys)
+            .agg(pick(rank()).alias("_best"))
+        )
+        beats = rank() < F.col("_best") if smallest_wins else rank() > F.col("_best")
+        rows = rows.join(best, keys, "left").where(F.col("_best").isNull() | beats).drop("_best")
+    write_batch(rows, path, day_col, epoch_id)
+
+
+#: batch_id of day folders written whole by a backfill, replay or compaction.
+WHOLE_DAY_BATCH = -1
+
+
+def replace_days(rows: DataFrame, path: str, day_col: str, days: list[str]) -> None:
+    """Replace the whole folder of each listed day with the rows of that day.
+
+    Every batch partition of those days goes; the rows land in one
+    ``batch_id=-1`` partition per day. Other days stay untouched. Days run
+    as concurrent jobs.
+    """
+    def one(day: str) -> None:
+        (
+            rows.where(F.col(day_col) == day)
+            .drop(day_col)
+            .withColumn(BATCH_COL, F.lit(WHOLE_DAY_BATCH).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(BATCH_COL)
+            .parquet(f"{path}/{day_col}={day}")
+        )
+
+    run_concurrently([(lambda d=d: one(d)) for d in days])
+
+
+def calendar_days(first_day: str, last_day: str) -> list[str]:
+    """Every 'yyyy-MM-dd' day from first_day to last_day inclusive."""
+    day, end = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
+    out = []
+    while day <= end:
+        out.append(day.isoformat())
+        day += dt.timedelta(days=1)
+    return out

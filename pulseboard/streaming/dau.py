@@ -1,16 +1,16 @@
 """The daily active user table: each user's earliest launch of each UTC day.
 
-Stream: every micro-batch reduces its launches to one row per (log_date,
-uid), then merges them into the days it touches and rewrites only those
-days. The stored row of a (day, user) is the job's state: a later batch
-holding an earlier launch replaces it, whatever its lateness, so the table
-never depends on how the stream was cut into batches. Closed days are
-never read again unless a late launch for them arrives, so no state is held
-for them. Merging keeps the smallest (ts, mid NULL last, msg_id), which is
-idempotent: a replayed batch leaves the table unchanged.
-
-Backfill: recompute a range of days from the raw logs and replace exactly
-those days.
+The table is merge-on-read, in (log_date, batch_id) partitions. Every
+micro-batch reduces its launches to one row per (log_date, uid) and appends
+only the rows that beat what earlier batches stored for that key: users new
+that day, or an earlier launch arriving late, whatever its lateness. Readers
+take the smallest (ts, mid NULL last, msg_id) per key, so the table never
+depends on how the stream was cut into batches, and a replayed batch
+rewrites its own partitions and changes nothing. The stored rows of a day
+are the job's state; closed days are never read again unless a late launch
+for them arrives.
+
+Backfill and compaction replace whole days with one row per key.
 """
 
 from __future__ import annotations
@@ -24,10 +24,19 @@ from pulseboard.plans.common import launches
 from pulseboard.schemas import DAU_COLUMNS, DAU_SCHEMA
 from pulseboard.sources import read_stream
 from pulseboard.sources.tables import spread_small_input
-from pulseboard.sources.sinks import overwrite_partitions, read_partitioned, upsert_partitions
-from pulseboard.streaming.common import job_paths, run_until_done, start_batches
+from pulseboard.sources.sinks import read_partitioned
+from pulseboard.streaming.common import (
+    append_improvements,
+    calendar_days,
+    job_paths,
+    replace_days,
+    run_until_done,
+    start_batches,
+    with_batch_col,
+)
 
 TABLE_COLUMNS = [f.name for f in DAU_SCHEMA.fields]
+STORED_SCHEMA = with_batch_col(DAU_SCHEMA)
 
 
 def keep_first_launch(rows: DataFrame) -> DataFrame:
@@ -49,21 +58,30 @@ def launch_rows(app_logs: DataFrame) -> DataFrame:
     return firsts.select(*TABLE_COLUMNS)
 
 
-def merge_launches(batch: DataFrame, table_path: str) -> list[str]:
+def launch_rank():
+    """Order of launches of one (day, user): ts, then mid with NULL last, then msg_id."""
+    return F.struct("ts", F.col("mid").isNull().alias("mid_missing"), "mid", "msg_id")
+
+
+def merge_launches(batch: DataFrame, table_path: str, epoch_id: int) -> list[str]:
     """Merge a batch of raw logs into the table; returns the days it touched."""
     rows = launch_rows(spread_small_input(batch)).persist()
     days = sorted(r[0] for r in rows.select("log_date").distinct().collect())
     if days:
-        upsert_partitions(rows, table_path, "log_date", keep_first_launch)
+        append_improvements(
+            rows, table_path, STORED_SCHEMA, ["log_date", "uid"], launch_rank,
+            "log_date", days, epoch_id, smallest_wins=True,
+        )
     rows.unpersist()
     return days
 
 
 def read_dau_table(spark: SparkSession, table_path: str) -> DataFrame:
-    table = read_partitioned(spark, table_path, DAU_SCHEMA, "log_date")
+    """One row per (log_date, uid): the earliest launch over all stored batches."""
+    table = read_partitioned(spark, table_path, STORED_SCHEMA, "log_date")
     if table is None:
         return spark.createDataFrame([], DAU_SCHEMA).select(*DAU_COLUMNS)
-    return table.select(*DAU_COLUMNS)
+    return keep_first_launch(table.drop("batch_id")).select(*DAU_COLUMNS)
 
 
 def start_dau_stream(
@@ -76,7 +94,7 @@ def start_dau_stream(
 ):
     stream = read_stream(spark, data_dir, "app_logs", max_files_per_trigger)
     return start_batches(
-        stream, lambda batch, epoch: merge_launches(batch, table_path), checkpoint_path, trigger
+        stream, lambda batch, epoch: merge_launches(batch, table_path, epoch), checkpoint_path, trigger
     )
 
 
@@ -131,7 +149,21 @@ def dau_backfill(
         raise ValueError("first_day must not be after last_day")
     table_path, _ = job_paths(spark, "dau", table_path, "")
     rows = first_launch_per_day(launches(spark, data_dir).where(on_days(first_day, last_day)))
-    overwrite_partitions(rows.select(*TABLE_COLUMNS), table_path, "log_date")
+    replace_days(rows.select(*TABLE_COLUMNS).checkpoint(eager=True), table_path, "log_date",
+                 calendar_days(first_day, last_day))
     return read_dau_table(spark, table_path).where(
         F.col("log_date").between(first_day, last_day)
     )
+
+
+def compact_days(spark: SparkSession, table_path: str, days: list[str]) -> None:
+    """Rewrite the given days of the table as one row per (log_date, uid).
+
+    The merged rows are checkpointed first, so the rewrite never reads the
+    files it replaces.
+    """
+    stored = read_partitioned(spark, table_path, STORED_SCHEMA, "log_date")
+    if stored is None:
+        return
+    keep = keep_first_launch(stored.drop("batch_id").where(F.col("log_date").isin(days)))
+    replace_days(keep.checkpoint(eager=True), table_path, "log_date", days)

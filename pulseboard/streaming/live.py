@@ -72,7 +72,7 @@ def live_metrics_stream(
     metric_paths = {"dau": f"{base}/metrics/dau", "order_amount": f"{base}/metrics/order_amount"}
 
     def on_launches(batch: DataFrame, epoch_id: int) -> None:
-        days = merge_launches(batch, dau_path)
+        days = merge_launches(batch, dau_path, epoch_id)
         if days:
             rows = dau_hours(spark, dau_path, days).checkpoint(eager=True)
             overwrite_partitions(rows, metric_paths["dau"], "day")

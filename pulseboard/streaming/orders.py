@@ -2,9 +2,11 @@
 
 Stream: each batch takes the order inserts of ``shop_online.order_info``,
 quarantines the rows without an id or a usable create_time, keeps the
-latest insert per id, masks the contact fields and merges the rows into
-the create_date days they touch (latest (executed_ms, entry_id, row_index)
-wins, which is idempotent, so a replayed batch changes nothing).
+latest insert per id and masks the contact fields. The table is
+merge-on-read in (create_date, batch_id) partitions: a batch appends only
+the orders that are new or carry a later insert than the ones stored, and
+readers take the latest (executed_ms, entry_id, row_index) per id, so a
+replayed batch rewrites its own partitions and changes nothing.
 
 Backfill: rebuild the orders of a range of creation days from the whole
 feed and replace only those days.
@@ -28,9 +30,12 @@ from pulseboard.operators.orders import (
 from pulseboard.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from pulseboard.sources import read_stream, read_table
 from pulseboard.sources.tables import spread_small_input
-from pulseboard.sources.sinks import overwrite_partitions, read_partitioned, upsert_partitions
+from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
 from pulseboard.streaming.common import (
+    append_improvements,
+    calendar_days,
     job_paths,
+    replace_days,
     run_until_done,
     start_batches,
     unseen_rows,
@@ -40,6 +45,7 @@ from pulseboard.streaming.common import (
 
 ORDER_KEYS = ["executed_ms", "entry_id", "row_index"]
 TABLE_COLUMNS = ORDER_SCHEMA.fieldNames()
+STORED_SCHEMA = with_batch_col(ORDER_SCHEMA)
 
 REJECT_SCHEMA = with_batch_col(
     T.StructType(
@@ -99,17 +105,25 @@ def merge_orders(batch: DataFrame, table_path: str, rejects_path: str, epoch_id:
     rows = order_rows(batch).persist()
     days = sorted(r[0] for r in rows.select("create_date").distinct().collect())
     if days:
-        upsert_partitions(rows, table_path, "create_date", keep_latest_order)
+        append_improvements(
+            rows, table_path, STORED_SCHEMA, ["id"], insert_rank, "create_date", days,
+            epoch_id, smallest_wins=False,
+        )
     rows.unpersist()
     return days
 
 
+def insert_rank():
+    """Order of inserts of one order id: the latest (executed_ms, entry_id, row_index) wins."""
+    return F.struct(*ORDER_KEYS)
+
+
 def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored orders, one row per id (latest insert, also across days)."""
-    table = read_partitioned(spark, table_path, ORDER_SCHEMA, "create_date")
+    table = read_partitioned(spark, table_path, STORED_SCHEMA, "create_date")
     if table is None:
         return spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
-    return keep_latest_order(table).select(*ORDER_COLUMNS)
+    return keep_latest_order(table.drop("batch_id")).select(*ORDER_COLUMNS)
 
 
 def start_order_stream(
@@ -173,10 +187,10 @@ def order_backfill(
         return spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
     if first_day > last_day:
         raise ValueError("first_day must not be after last_day")
-    chosen = rows.where(F.col("create_date").between(first_day, last_day))
-    overwrite_partitions(chosen, f"{base}/orders", "create_date")
-    rejects = reject_rows(entries).withColumn("batch_id", F.lit(-1).cast("long"))
-    overwrite_partitions(rejects.drop("batch_id"), f"{base}/rejects_backfill", "change_date")
+    chosen = rows.where(F.col("create_date").between(first_day, last_day)).checkpoint(eager=True)
+    days = calendar_days(first_day, last_day)
+    replace_days(chosen, f"{base}/orders", "create_date", days)
+    overwrite_partitions(reject_rows(entries), f"{base}/rejects_backfill", "change_date")
     return read_order_table(spark, f"{base}/orders").where(
         F.col("create_date").between(first_day, last_day)
     )

@@ -77,9 +77,15 @@ def test_dau_stream_replayed_batch_changes_nothing(spark, landed, tmp_path):
     table = str(tmp_path / "out")
     out = dau.dau_stream(spark, data_dir, table_path=table, checkpoint_path=str(tmp_path / "cp"))
     before = sorted(map(tuple, out.collect()))
-    dau.merge_launches(read_table(spark, data_dir, "app_logs"), table)
+    logs = read_table(spark, data_dir, "app_logs")
+    # The same batch again (a replay), then all of it redelivered as a new batch.
+    dau.merge_launches(logs, table, 0)
+    dau.merge_launches(logs, table, 7)
     after = sorted(map(tuple, dau.read_dau_table(spark, table).collect()))
     assert before == after
+    dau.compact_days(spark, table, ["2026-03-02", "2026-03-03"])
+    compacted = sorted(map(tuple, dau.read_dau_table(spark, table).collect()))
+    assert before == compacted
 
 
 def test_event_log_stream_equals_batch(spark, landed, tmp_path):
