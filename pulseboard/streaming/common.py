@@ -62,19 +62,38 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
 
 
 def unseen_rows(
-    batch: DataFrame, path: str, schema: T.StructType, key: str, day_col: str, epoch_id: int
+    batch: DataFrame,
+    path: str,
+    schema: T.StructType,
+    key: str,
+    day_col: str,
+    epoch_id: int,
+    time_col: str | None = None,
 ) -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet by an earlier batch.
 
-    Reads only the key column of the days the batch touches.
+    Reads only the key column of the days the batch touches. With
+    ``time_col`` (a time every copy of a row shares, such as the receive
+    time) it reads only stored rows inside the batch's time range of each
+    day; the range reaches the Parquet scan, so files of other times are
+    skipped by their statistics.
     """
     stored = read_partitioned(batch.sparkSession, path, schema, day_col)
     if stored is None:
         return batch
-    days = [r[0] for r in batch.select(day_col).distinct().collect()]
-    earlier = stored.where(
-        F.col(day_col).isin(days) & (F.col(BATCH_COL) != F.lit(epoch_id))
-    ).select(key)
+    if time_col is None:
+        days = [r[0] for r in batch.select(day_col).distinct().collect()]
+        scope = F.col(day_col).isin(days)
+    else:
+        spans = batch.groupBy(day_col).agg(
+            F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
+        ).collect()
+        scope = F.lit(False)
+        for day, lo, hi in spans:
+            scope = scope | (
+                (F.col(day_col) == day) & F.col(time_col).between(F.lit(lo), F.lit(hi))
+            )
+    earlier = stored.where(scope & (F.col(BATCH_COL) != F.lit(epoch_id))).select(key)
     return batch.join(earlier, key, "left_anti")
 
 

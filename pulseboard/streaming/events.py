@@ -48,7 +48,9 @@ HOURLY_SCHEMA = T.StructType(
 def append_events(batch: DataFrame, table_path: str, epoch_id: int) -> DataFrame:
     """Store the batch's new events; returns them."""
     rows = decode_events(spread_small_input(batch)).select(*EVENT_COLUMNS).persist()
-    new = unseen_rows(rows, table_path, STORED_EVENTS, "msg_id", "log_date", epoch_id).persist()
+    new = unseen_rows(
+        rows, table_path, STORED_EVENTS, "msg_id", "log_date", epoch_id, time_col="ts"
+    ).persist()
     write_batch(new, table_path, "log_date", epoch_id)
     rows.unpersist()
     return new

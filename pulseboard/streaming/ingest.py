@@ -38,8 +38,8 @@ from pulseboard.streaming.dau import _log_day_range
 ROUTES = (STARTUP, EVENT)
 
 LEDGER_SCHEMA = T.StructType(
-    [T.StructField("msg_id", T.LongType()), T.StructField("log_date", T.StringType()),
-     T.StructField(BATCH_COL, T.LongType())]
+    [T.StructField("msg_id", T.LongType()), T.StructField("received_ms", T.LongType()),
+     T.StructField("log_date", T.StringType()), T.StructField(BATCH_COL, T.LongType())]
 )
 ROUTED_SCHEMA = T.StructType(
     [T.StructField("msg_id", T.LongType()), T.StructField("stamped", T.StringType()),
@@ -69,7 +69,10 @@ def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
         .dropDuplicates(["msg_id"])
         .persist()
     )
-    new = unseen_rows(stamped, paths["ledger"], LEDGER_SCHEMA, "msg_id", "log_date", epoch_id).persist()
+    new = unseen_rows(
+        stamped, paths["ledger"], LEDGER_SCHEMA, "msg_id", "log_date", epoch_id,
+        time_col="received_ms",
+    ).persist()
     # Materialize once, so the concurrent writes below share it instead of
     # each recomputing the batch.
     new.count()
@@ -99,7 +102,7 @@ def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
     )
     # The ledger is written last: a batch replayed after a failure rewrites
     # its own partitions of every output, whatever was written before.
-    write_batch(new.select("msg_id", "log_date"), paths["ledger"], "log_date", epoch_id)
+    write_batch(new.select("msg_id", "received_ms", "log_date"), paths["ledger"], "log_date", epoch_id)
     new.unpersist()
     stamped.unpersist()
 

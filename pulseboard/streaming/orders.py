@@ -99,7 +99,8 @@ def merge_orders(batch: DataFrame, table_path: str, rejects_path: str, epoch_id:
     """Merge one batch of change entries into the order table; returns touched days."""
     batch = spread_small_input(batch)
     rejects = unseen_rows(
-        reject_rows(batch), rejects_path, REJECT_SCHEMA, "reject_key", "change_date", epoch_id
+        reject_rows(batch), rejects_path, REJECT_SCHEMA, "reject_key", "change_date", epoch_id,
+        time_col="executed_ms",
     )
     write_batch(rejects, rejects_path, "change_date", epoch_id)
     rows = order_rows(batch).persist()
