@@ -14,8 +14,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every pulseboard session wants: UTC clock, adaptive execution
-#: (runtime partition coalescing and skew-join splitting), no web UI.
+#: (runtime partition coalescing and skew-join splitting), no web UI, and
+#: removal of checkpoint files once their DataFrame is gone (stream batches
+#: checkpoint every batch).
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -24,6 +24,7 @@ from pulseboard.sources.tables import spread_small_input
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
 from pulseboard.streaming.common import (
     job_paths,
+    replace_days,
     run_until_done,
     start_batches,
     unseen_rows,
@@ -91,23 +92,43 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 
 def refresh_hours(spark: SparkSession, events_path: str, counts_path: str, touched: DataFrame) -> None:
-    """Recompute the touched (log_date, log_hour) cells and rewrite their days."""
+    """Recompute the touched (log_date, log_hour) cells and rewrite their days.
+
+    The cells become a predicate on the stored events (day partition and
+    hour column), so only the touched hours are read.
+    """
     cells = [(r[0], r[1]) for r in touched.select("log_date", "log_hour").distinct().collect()]
     if not cells:
         return
-    days = sorted({d for d, _ in cells})
-    cell_df = spark.createDataFrame(cells, "log_date string, log_hour string")
-    stored = read_event_table(spark, events_path).where(F.col("log_date").isin(days))
-    fresh = hourly_counts(stored.join(cell_df, ["log_date", "log_hour"], "left_semi"))
+    by_day: dict[str, list[str]] = {}
+    for day, hour in cells:
+        by_day.setdefault(day, []).append(hour)
+    in_cells = F.lit(False)
+    for day, hours in by_day.items():
+        in_cells = in_cells | ((F.col("log_date") == day) & F.col("log_hour").isin(hours))
+    fresh = hourly_counts(read_event_table(spark, events_path).where(in_cells))
     merged = fresh
     old = read_partitioned(spark, counts_path, HOURLY_SCHEMA, "log_date")
     if old is not None:
-        kept = old.where(F.col("log_date").isin(days)).join(cell_df, ["log_date", "log_hour"], "left_anti")
+        kept = old.where(F.col("log_date").isin(list(by_day)) & ~in_cells)
         merged = kept.unionByName(fresh)
     merged = merged.select(*HOURLY_SCHEMA.fieldNames()).checkpoint(eager=True)
     overwrite_partitions(merged, counts_path, "log_date")
 
 
+def compact_event_days(spark: SparkSession, table_path: str, days: list[str]) -> None:
+    """Rewrite the given days of the event table as one file set per day.
+
+    Streams leave one partition per batch and day; compaction merges them
+    (one row per msg_id) into a single ``batch_id=-1`` partition per day.
+    """
+    stored = read_partitioned(spark, table_path, STORED_EVENTS, "log_date")
+    if stored is None:
+        return
+    rows = stored.where(F.col("log_date").isin(days)).drop("batch_id").dropDuplicates(["msg_id"])
+    replace_days(rows.checkpoint(eager=True), table_path, "log_date", days)
+
+
 def event_hourly_stream(
     spark: SparkSession,
     data_dir: str,
