@@ -120,15 +120,19 @@ def dau_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's active users split into first-time and returning users."""
-    rows = launches(spark, data_dir)
-    firsts = first_seen(rows, "uid").select("uid", "first_day")
-    joined = active_days(rows).join(firsts, "uid")
+    """Each day's active users split into first-time and returning users.
+
+    One pass: a user's first day is the earliest of their active days, a
+    window over one user's days (bounded by the date span).
+    """
+    active = active_days(launches(spark, data_dir))
+    first_day = F.min("log_date").over(Window.partitionBy("uid"))
+    flagged = active.select("log_date", (first_day == F.col("log_date")).alias("new"))
     return (
-        joined.groupBy(F.col("log_date").alias("day"))
+        flagged.groupBy(F.col("log_date").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("dau"),
-            F.count(F.when(F.col("first_day") == F.col("log_date"), 1)).alias("new_users"),
+            F.count(F.when(F.col("new"), 1)).alias("new_users"),
         )
         .withColumn("returning_users", F.col("dau") - F.col("new_users"))
     )
@@ -139,24 +143,37 @@ def _shift_day(col: str, days: int):
 
 
 def next_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each day's active users who launch again the next calendar day."""
-    active = active_days(launches(spark, data_dir))
-    seen_next = active.select(
-        _shift_day("log_date", -1).alias("log_date"), "uid", F.lit(True).alias("back")
+    """Share of each day's active users who launch again the next calendar day.
+
+    One pass over the logs: the distinct (day, uid) pairs of all startup
+    messages give, per user, the next day they launch (a window over that
+    user's days, one row per day, so bounded even for a shared account), and
+    per day the active users, those back the next day, and whether the next
+    calendar day has launches at all (a window over the per-day rows).
+    """
+    pairs = startup_logs(logs(spark, data_dir)).select("log_date", "uid").distinct()
+    next_seen = F.lead("log_date").over(Window.partitionBy("uid").orderBy("log_date"))
+    user = has_user(F.col("uid"))
+    flagged = pairs.select(
+        "log_date",
+        user.alias("active"),
+        (user & F.coalesce(next_seen == _shift_day("log_date", 1), F.lit(False))).alias("back"),
     )
-    per_day = (
-        active.join(seen_next, ["log_date", "uid"], "left")
-        .groupBy("log_date")
-        .agg(F.count(F.lit(1)).alias("dau"), F.count("back").alias("retained"))
+    per_day = flagged.groupBy("log_date").agg(
+        F.count(F.when(F.col("active"), 1)).alias("dau"),
+        F.count(F.when(F.col("back"), 1)).alias("retained"),
     )
-    launch_days = startup_logs(logs(spark, data_dir)).select(
-        _shift_day("log_date", -1).alias("log_date")
-    ).distinct()
-    return per_day.join(launch_days, "log_date", "left_semi").select(
-        F.col("log_date").alias("day"),
-        "dau",
-        "retained",
-        (F.col("retained") / F.col("dau")).alias("rate"),
+    # One row per day with launches: bounded by the date span.
+    next_day = F.lead("log_date").over(Window.orderBy("log_date"))
+    return (
+        per_day.withColumn("next_has_launches", next_day == _shift_day("log_date", 1))
+        .where(F.col("next_has_launches") & (F.col("dau") > 0))
+        .select(
+            F.col("log_date").alias("day"),
+            "dau",
+            "retained",
+            (F.col("retained") / F.col("dau")).alias("rate"),
+        )
     )
 
 
@@ -165,39 +182,41 @@ RETENTION_OFFSETS = 7
 
 
 def new_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of users first seen on a day, how many launch again 1 to 7 days later."""
-    rows = launches(spark, data_dir)
-    last = rows.agg(F.max("log_date").alias("d")).first()["d"]
-    if last is None:
-        return spark.createDataFrame(
-            [], "cohort_day string, day_offset int, cohort_size long, retained long, rate double"
-        )
-    cohorts = first_seen(rows, "uid").select("uid", F.col("first_day").alias("cohort_day"))
-    sizes = cohorts.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = sizes.select(
+    """Of users first seen on a day, how many launch again 1 to 7 days later.
+
+    One pass: a user's cohort day is the earliest of their active days (a
+    window over one user's days); users are counted per (cohort, offset);
+    each cohort's counts by offset are gathered into a map (at most one
+    entry per day of the span), which gives the cohort size (offset 0), the
+    retained users of offsets 1 to 7, and the latest day with launches.
+    """
+    active = active_days(launches(spark, data_dir))
+    cohort_day = F.min("log_date").over(Window.partitionBy("uid"))
+    offsets = active.select(cohort_day.alias("cohort_day"), "log_date").select(
         "cohort_day",
-        "cohort_size",
-        F.explode(F.sequence(F.lit(1), F.lit(RETENTION_OFFSETS))).alias("day_offset"),
-    ).where(F.date_add(F.col("cohort_day").cast("date"), F.col("day_offset")) <= F.lit(last).cast("date"))
-    returned = (
-        active_days(rows)
-        .join(cohorts, "uid")
-        .select(
-            "cohort_day",
-            F.datediff(F.col("log_date").cast("date"), F.col("cohort_day").cast("date")).alias(
-                "day_offset"
-            ),
-        )
-        .where(F.col("day_offset").between(1, RETENTION_OFFSETS))
-        .groupBy("cohort_day", "day_offset")
-        .agg(F.count(F.lit(1)).alias("retained"))
+        F.datediff(F.col("log_date").cast("date"), F.col("cohort_day").cast("date")).alias("k"),
+    )
+    counts = offsets.groupBy("cohort_day", "k").agg(F.count(F.lit(1)).alias("n"))
+    cohorts = counts.groupBy("cohort_day").agg(
+        F.map_from_entries(F.collect_list(F.struct("k", "n"))).alias("by_offset"),
+        F.max(F.date_add(F.col("cohort_day").cast("date"), F.col("k"))).alias("last_seen"),
     )
-    return grid.join(returned, ["cohort_day", "day_offset"], "left").select(
+    # One row per cohort day: bounded by the date span.
+    last_day = F.max("last_seen").over(Window.partitionBy())
+    grid = cohorts.select(
+        "cohort_day",
+        "by_offset",
+        last_day.alias("last_day"),
+        F.explode(F.sequence(F.lit(1), F.lit(RETENTION_OFFSETS))).alias("day_offset"),
+    ).where(F.date_add(F.col("cohort_day").cast("date"), F.col("day_offset")) <= F.col("last_day"))
+    size = F.col("by_offset")[F.lit(0)]
+    retained = F.coalesce(F.col("by_offset")[F.col("day_offset")], F.lit(0))
+    return grid.select(
         "cohort_day",
         F.col("day_offset").cast("int"),
-        "cohort_size",
-        F.coalesce(F.col("retained"), F.lit(0)).cast("long").alias("retained"),
-        (F.coalesce(F.col("retained"), F.lit(0)) / F.col("cohort_size")).alias("rate"),
+        size.cast("long").alias("cohort_size"),
+        retained.cast("long").alias("retained"),
+        (retained / size).alias("rate"),
     )
 
 
@@ -206,16 +225,22 @@ WEEK_DAYS = 7
 
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users active in the seven days ending on each day with launches."""
+    """Distinct users active in the seven days ending on each day with launches.
+
+    Each (day, user) pair counts toward the week ending on it and on the
+    next six days; the same spread gives the day's own users (offset 0), so
+    the logs are read once.
+    """
     active = active_days(launches(spark, data_dir))
-    dau = active.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))
     day = F.col("log_date").cast("date")
-    # Each (day, user) pair counts toward the week ending on it and the next six days.
     spread = active.select(
-        F.explode(F.sequence(day, F.date_add(day, WEEK_DAYS - 1))).alias("week_end"), "uid"
-    ).select(F.col("week_end").cast("string").alias("log_date"), "uid")
-    wau = spread.groupBy("log_date").agg(F.countDistinct("uid").alias("wau"))
-    return dau.join(wau, "log_date").select(F.col("log_date").alias("day"), "dau", "wau")
+        "uid", F.posexplode(F.sequence(day, F.date_add(day, WEEK_DAYS - 1))).alias("k", "week_end")
+    )
+    per_end = spread.groupBy(F.col("week_end").cast("string").alias("day")).agg(
+        F.countDistinct(F.when(F.col("k") == 0, F.col("uid"))).alias("dau"),
+        F.countDistinct("uid").alias("wau"),
+    )
+    return per_end.where(F.col("dau") > 0).select("day", "dau", "wau")
 
 
 #: Relative standard deviation of the HyperLogLog++ sketch behind dau_approx.

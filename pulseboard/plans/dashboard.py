@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions import has_user, id_text, non_empty
 from pulseboard.operators.activity import active_days, first_seen, on_day, on_days, previous_day
-from pulseboard.operators.logs import event_logs, startup_logs
+from pulseboard.operators.logs import distinct_messages, event_logs, startup_logs
 from pulseboard.plans.activity import dau_total, hours_frame, new_devices
 from pulseboard.plans.common import launches, logs, report_day_or_latest
 from pulseboard.plans.orders import AMOUNT, order_amount_total, valid_orders
@@ -127,49 +127,79 @@ def hourly_series_map(
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(metric, day, value) of the daily dashboard metrics on days with data."""
-    parsed = logs(spark, data_dir)
-    starts = startup_logs(parsed)
-    users = starts.where(has_user(F.col("uid")))
-    dau = users.groupBy(F.col("log_date").alias("day")).agg(
-        F.countDistinct("uid").cast("double").alias("value")
+    """(metric, day, value) of the daily dashboard metrics on days with data.
+
+    The three launch metrics come from one pass: distinct startup messages
+    reduced to (day, uid) with their message count; a user's first day is
+    the earliest day of their rows (a window over one user's days).
+    """
+    messages = distinct_messages(
+        startup_logs(logs(spark, data_dir)).select("msg_id", "log_date", "uid")
     )
-    launch = starts.groupBy(F.col("log_date").alias("day")).agg(
-        F.countDistinct("msg_id").cast("double").alias("value")
+    per_user_day = messages.groupBy("log_date", "uid").agg(F.count(F.lit(1)).alias("n"))
+    user = has_user(F.col("uid"))
+    first_day = F.min("log_date").over(Window.partitionBy("uid"))
+    flagged = per_user_day.select(
+        "log_date", "n", user.alias("active"), (user & (first_day == F.col("log_date"))).alias("new")
     )
-    new = (
-        first_seen(users, "uid")
-        .groupBy(F.col("first_day").alias("day"))
-        .agg(F.count(F.lit(1)).cast("double").alias("value"))
+    per_day = flagged.groupBy(F.col("log_date").alias("day")).agg(
+        F.count(F.when(F.col("active"), 1)).cast("double").alias("dau"),
+        F.sum("n").cast("double").alias("launches"),
+        F.count(F.when(F.col("new"), 1)).cast("double").alias("new_users"),
+    )
+    launch_metrics = per_day.select(
+        "day",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
+                    for m in ("dau", "launches", "new_users")
+                ]
+            )
+        ).alias("m"),
+    ).select(F.col("m.metric").alias("metric"), "day", F.col("m.value").alias("value"))
+    # A metric has no row on a day without data for it.
+    launch_metrics = launch_metrics.where(
+        (F.col("metric") == "launches") | (F.col("value") > 0)
     )
     amount = (
         valid_orders(spark, data_dir)
         .groupBy(F.col("create_date").alias("day"))
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("value"))
+        .select(F.lit("order_amount").alias("metric"), "day", "value")
     )
-    parts = [("dau", dau), ("launches", launch), ("new_users", new), ("order_amount", amount)]
-    out = None
-    for name, df in parts:
-        df = df.select(F.lit(name).alias("metric"), "day", "value")
-        out = df if out is None else out.unionByName(df)
-    return out
+    return launch_metrics.unionByName(amount)
 
 
 def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily metric against the previous calendar day, in percent."""
+    """Each daily metric against the previous calendar day, in percent.
+
+    Days without data between a metric's first and last day count as 0:
+    each day with data also emits the empty days up to the metric's next
+    day with data. Both windows hold one row per metric and calendar day.
+    """
     metrics = daily_metrics(spark, data_dir)
-    dated = metrics.withColumn("d", F.col("day").try_cast("date")).where(F.col("d").isNotNull())
-    spans = dated.groupBy("metric").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    calendar = spans.select(
-        "metric", F.explode(F.sequence("lo", "hi")).alias("d")
-    ).select("metric", F.col("d").cast("string").alias("day"))
-    filled = calendar.join(metrics, ["metric", "day"], "left").select(
-        "metric", "day", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
+    by_day = Window.partitionBy("metric").orderBy("d")
+    dated = (
+        metrics.withColumn("d", F.col("day").try_cast("date"))
+        .where(F.col("d").isNotNull())
+        .withColumn("next_d", F.lead("d").over(by_day))
+    )
+    last_empty = F.coalesce(F.date_sub(F.col("next_d"), 1), F.col("d"))
+    filled = dated.select(
+        "metric", "d", "value", F.explode(F.sequence(F.col("d"), last_empty)).alias("cal")
+    ).select(
+        "metric",
+        F.col("cal").alias("d"),
+        F.when(F.col("cal") == F.col("d"), F.col("value")).otherwise(F.lit(0.0)).alias("value"),
     )
-    # One row per metric and calendar day: bounded by the date span.
-    prev = F.lag("value").over(Window.partitionBy("metric").orderBy("day"))
-    with_prev = filled.withColumn("previous", prev)
-    return with_prev.withColumn(
+    prev = F.lag("value").over(by_day)
+    return filled.select(
+        "metric",
+        F.col("d").cast("string").alias("day"),
+        "value",
+        prev.alias("previous"),
+    ).withColumn(
         "pct_change",
         F.when(
             F.col("previous").isNotNull() & (F.col("previous") != 0),
@@ -189,24 +219,25 @@ def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buyer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, active users, buyers, active users who bought, and the conversion rate."""
-    active = active_days(launches(spark, data_dir)).withColumnRenamed("log_date", "day")
-    buyers = _buyers(spark, data_dir)
-    dau = active.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
-    n_buyers = buyers.groupBy("day").agg(F.count(F.lit(1)).alias("buyers"))
-    both = active.join(buyers, ["day", "uid"]).groupBy("day").agg(
-        F.count(F.lit(1)).alias("active_buyers")
+    """Per day, active users, buyers, active users who bought, and the conversion rate.
+
+    Active users and buyers are stacked as flagged (day, user) rows and
+    reduced per (day, user), so each input is read once.
+    """
+    active = active_days(launches(spark, data_dir)).select(
+        F.col("log_date").alias("day"), "uid", F.lit(True).alias("a"), F.lit(False).alias("b")
     )
-    return (
-        dau.join(n_buyers, "day", "left")
-        .join(both, "day", "left")
-        .select(
-            "day",
-            "dau",
-            F.coalesce(F.col("buyers"), F.lit(0)).alias("buyers"),
-            F.coalesce(F.col("active_buyers"), F.lit(0)).alias("active_buyers"),
-        )
-        .withColumn("conversion", F.col("active_buyers") / F.col("dau"))
+    buyers = _buyers(spark, data_dir).select("day", "uid", F.lit(False).alias("a"), F.lit(True).alias("b"))
+    per_user = active.unionByName(buyers).groupBy("day", "uid").agg(
+        F.max("a").alias("a"), F.max("b").alias("b")
+    )
+    per_day = per_user.groupBy("day").agg(
+        F.count(F.when(F.col("a"), 1)).alias("dau"),
+        F.count(F.when(F.col("b"), 1)).alias("buyers"),
+        F.count(F.when(F.col("a") & F.col("b"), 1)).alias("active_buyers"),
+    )
+    return per_day.where(F.col("dau") > 0).withColumn(
+        "conversion", F.col("active_buyers") / F.col("dau")
     )
 
 
