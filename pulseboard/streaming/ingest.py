@@ -76,8 +76,11 @@ def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
     # Materialize once, so the concurrent writes below share it instead of
     # each recomputing the batch.
     new.count()
-    archive_line = F.to_json(
-        F.struct("msg_id", "received_ms", "route", F.parse_json(F.col("stamped")).alias("log"))
+    # The stamped log is already JSON text: splice it in as the "log" field
+    # instead of parsing it again.
+    head = F.to_json(F.struct("msg_id", "received_ms", "route"))
+    archive_line = F.concat(
+        F.left(head, F.length(head) - 1), F.lit(',"log":'), F.col("stamped"), F.lit("}")
     )
     outputs = [
         (
