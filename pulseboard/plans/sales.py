@@ -169,7 +169,13 @@ def sale_detail_page(
         raise ValueError(f"page size must be one of {PAGE_SIZES}")
     if offset < 0:
         raise ValueError("offset must be >= 0")
-    hits = sale_detail_search(spark, data_dir, report_date, keyword).select(*PAGE_COLUMNS)
+    hits = sale_detail_search(spark, data_dir, report_date, keyword)
+    return page_of(hits, offset, page_size)
+
+
+def page_of(hits: DataFrame, offset: int, page_size: int) -> DataFrame:
+    """Hits number offset+1 ... offset+page_size by (user_id, sku_id), with the hit count."""
+    hits = hits.select(*PAGE_COLUMNS)
     total = hits.count()
     page = hits.orderBy("user_id", "sku_id").offset(offset).limit(page_size)
     return page.withColumn("total", F.lit(total).cast("long"))
@@ -183,7 +189,11 @@ def sale_gender_ratio(
     spark: SparkSession, data_dir: str, report_date: str | None = None, keyword: str = ""
 ) -> DataFrame:
     """Share of search hits by buyer gender (NULL for unknown)."""
-    hits = sale_detail_search(spark, data_dir, report_date, keyword)
+    return gender_shares(sale_detail_search(spark, data_dir, report_date, keyword))
+
+
+def gender_shares(hits: DataFrame) -> DataFrame:
+    """(name, value, pct) of hits per gender group; no hits gives no rows."""
     name = None
     for code, label in GENDER_NAMES:
         name = (F.when if name is None else name.when)(F.col("user_gender") == code, F.lit(label))
@@ -205,7 +215,11 @@ def sale_age_ratio(
     spark: SparkSession, data_dir: str, report_date: str | None = None, keyword: str = ""
 ) -> DataFrame:
     """Share of search hits by buyer age band; always three rows."""
-    hits = sale_detail_search(spark, data_dir, report_date, keyword)
+    return age_shares(sale_detail_search(spark, data_dir, report_date, keyword))
+
+
+def age_shares(hits: DataFrame) -> DataFrame:
+    """(name, value, pct) of hits per age band; always three rows."""
     age = F.col("user_age")
     sums = []
     for i, (_, lo, hi) in enumerate(AGE_BANDS):
