@@ -54,25 +54,48 @@ def read_stream_folder(
     return reader.load(folder)
 
 
-def read_log_topic(
-    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
-) -> DataFrame:
-    """App logs from a Kafka topic, shaped like the ``app_logs`` table.
-
-    ``msg_id`` is built from the partition and offset (unique per message,
-    equal for a redelivered offset), ``received_ms`` is the broker timestamp.
-    """
+def _topic(spark: SparkSession, servers: str, topic: str, max_offsets: int | None) -> DataFrame:
     reader = (
         spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
     )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    raw = reader.load()
+    if max_offsets:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets)
+    return reader.load()
+
+
+def logs_from_topic_rows(raw: DataFrame) -> DataFrame:
+    """Kafka records (topic, partition, offset, timestamp, value) as ``app_logs`` rows.
+
+    ``msg_id`` is built from the partition and offset (unique per message,
+    equal for a redelivered offset), ``received_ms`` is the broker timestamp
+    and ``collector`` the topic.
+    """
     return raw.select(
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
-        F.lit(topic).alias("collector"),
+        F.col("topic").alias("collector"),
         F.unix_millis(F.col("timestamp")).alias("received_ms"),
         F.col("value").cast("string").alias("body"),
     )
+
+
+def entries_from_topic_rows(raw: DataFrame) -> DataFrame:
+    """Kafka records whose value is one change entry as JSON, as ``change_entries``
+    rows (field names as the table's columns)."""
+    entry = F.from_json(F.col("value").cast("string"), RAW_TABLES["change_entries"])
+    return raw.select(entry.alias("e")).select("e.*")
+
+
+def read_log_topic(
+    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+) -> DataFrame:
+    """App logs from a Kafka topic, shaped like the ``app_logs`` table."""
+    return logs_from_topic_rows(_topic(spark, bootstrap_servers, topic, max_offsets_per_trigger))
+
+
+def read_change_topic(
+    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+) -> DataFrame:
+    """Change entries from a Kafka topic, shaped like the ``change_entries`` table."""
+    return entries_from_topic_rows(_topic(spark, bootstrap_servers, topic, max_offsets_per_trigger))

@@ -91,8 +91,11 @@ def start_dau_stream(
     checkpoint_path: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ):
-    stream = read_stream(spark, data_dir, "app_logs", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, data_dir, "app_logs", max_files_per_trigger
+    )
     return start_batches(
         stream, lambda batch, epoch: merge_launches(batch, table_path, epoch), checkpoint_path, trigger
     )
@@ -105,15 +108,20 @@ def dau_stream(
     checkpoint_path: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Stream the app logs into the daily active user table and return the table.
 
-    With the default trigger the job processes what has landed and stops;
-    with ``{"processingTime": "5 seconds"}`` it keeps running (and this
-    call blocks).
+    The logs stream from ``<data_dir>/app_logs.parquet`` unless a streaming
+    ``source`` shaped like ``app_logs`` is given (``read_log_topic`` for a
+    Kafka topic). With the default trigger the job processes what has landed
+    and stops; with ``{"processingTime": "5 seconds"}`` it keeps running
+    (and this call blocks).
     """
     table_path, checkpoint_path = job_paths(spark, "dau", table_path, checkpoint_path)
-    q = start_dau_stream(spark, data_dir, table_path, checkpoint_path, trigger, max_files_per_trigger)
+    q = start_dau_stream(
+        spark, data_dir, table_path, checkpoint_path, trigger, max_files_per_trigger, source
+    )
     run_until_done([q])
     return read_dau_table(spark, table_path)
 

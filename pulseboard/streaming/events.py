@@ -71,6 +71,7 @@ def event_log_stream(
     checkpoint_path: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Stream app logs into the day-partitioned table of typed events; return it."""
     table_path, checkpoint_path = job_paths(spark, "events", table_path, checkpoint_path)
@@ -78,7 +79,9 @@ def event_log_stream(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         append_events(batch, table_path, epoch_id).unpersist()
 
-    stream = read_stream(spark, data_dir, "app_logs", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, data_dir, "app_logs", max_files_per_trigger
+    )
     run_until_done([start_batches(stream, handle, checkpoint_path, trigger)])
     return read_event_table(spark, table_path)
 
@@ -136,6 +139,7 @@ def event_hourly_stream(
     checkpoint_path: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Keep per (day, hour, event type) counts of events, users and devices
     current as logs stream in; return the counts table."""
@@ -147,7 +151,9 @@ def event_hourly_stream(
         refresh_hours(spark, events_path, counts_path, new)
         new.unpersist()
 
-    stream = read_stream(spark, data_dir, "app_logs", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, data_dir, "app_logs", max_files_per_trigger
+    )
     run_until_done([start_batches(stream, handle, checkpoint_path, trigger)])
     counts = read_partitioned(spark, counts_path, HOURLY_SCHEMA, "log_date")
     if counts is None:

@@ -152,11 +152,14 @@ def log_ingest_stream(
     checkpoint_path: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Stream app logs through stamping, archiving and routing; return one row
     per message (msg_id, log_date, route, stamped)."""
     base, checkpoint_path = job_paths(spark, "ingest", table_path, checkpoint_path)
-    stream = read_stream(spark, data_dir, "app_logs", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, data_dir, "app_logs", max_files_per_trigger
+    )
     q = start_batches(stream, lambda b, e: ingest_batch(b, base, e), checkpoint_path, trigger)
     run_until_done([q])
     return ingested_messages(spark, base)

@@ -64,9 +64,15 @@ def live_metrics_stream(
     checkpoint_path: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    log_source: DataFrame | None = None,
+    entry_source: DataFrame | None = None,
 ) -> DataFrame:
     """Keep hourly 'dau' and 'order_amount' current from both streams; return
-    the metrics (metric, day, hour, value)."""
+    the metrics (metric, day, hour, value).
+
+    Logs and entries stream from the data folder unless streaming sources
+    are given (``read_log_topic``, ``read_change_topic``).
+    """
     base, checkpoint_path = job_paths(spark, "live_metrics", table_path, checkpoint_path)
     dau_path, order_path = f"{base}/dau", f"{base}/orders"
     metric_paths = {"dau": f"{base}/metrics/dau", "order_amount": f"{base}/metrics/order_amount"}
@@ -81,15 +87,13 @@ def live_metrics_stream(
         rows = amount_hours(spark, order_path, days).checkpoint(eager=True)
         overwrite_partitions(rows, metric_paths["order_amount"], "day")
 
-    q1 = start_batches(
-        read_stream(spark, data_dir, "app_logs", max_files_per_trigger),
-        on_launches,
-        f"{checkpoint_path}/launches",
-        trigger,
+    logs = log_source if log_source is not None else read_stream(
+        spark, data_dir, "app_logs", max_files_per_trigger
     )
+    q1 = start_batches(logs, on_launches, f"{checkpoint_path}/launches", trigger)
     q2 = start_order_stream(
         spark, data_dir, order_path, f"{base}/rejects", f"{checkpoint_path}/orders", trigger,
-        max_files_per_trigger, on_days=on_order_days,
+        max_files_per_trigger, on_days=on_order_days, source=entry_source,
     )
     run_until_done([q1, q2])
     parts = [m for m in (_read_metrics(spark, p) for p in metric_paths.values()) if m is not None]

@@ -136,8 +136,11 @@ def start_order_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     on_days=None,
+    source: DataFrame | None = None,
 ):
-    stream = read_stream(spark, data_dir, "change_entries", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, data_dir, "change_entries", max_files_per_trigger
+    )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         days = merge_orders(batch, table_path, rejects_path, epoch_id)
@@ -154,12 +157,17 @@ def order_cdc_stream(
     checkpoint_path: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Stream the change feed into the masked, day-partitioned order table; return it."""
+    """Stream the change feed into the masked, day-partitioned order table; return it.
+
+    The entries stream from the data folder unless a streaming ``source``
+    shaped like ``change_entries`` is given (``read_change_topic``).
+    """
     base, checkpoint_path = job_paths(spark, "orders", table_path, checkpoint_path)
     q = start_order_stream(
         spark, data_dir, f"{base}/orders", f"{base}/rejects", checkpoint_path, trigger,
-        max_files_per_trigger,
+        max_files_per_trigger, source=source,
     )
     run_until_done([q])
     return read_order_table(spark, f"{base}/orders")

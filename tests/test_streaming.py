@@ -151,3 +151,16 @@ def test_order_backfill_replaces_only_its_days(spark, data_root, tmp_path):
     assert {r["create_date"] for r in part.collect()} == {"2026-03-03"}
     after = sorted(map(tuple, order_jobs.read_order_table(spark, f"{base}/orders").collect()))
     assert full == after
+
+
+def test_jobs_take_a_given_stream_source(spark, landed, tmp_path):
+    from pulseboard.sources.streams import read_stream_folder
+
+    data_dir, land_rest = landed
+    land_rest()
+    source = read_stream_folder(spark, f"{data_dir}/app_logs.parquet", "app_logs")
+    out = dau.dau_stream(
+        spark, "/unused", table_path=str(tmp_path / "t"), checkpoint_path=str(tmp_path / "c"),
+        source=source,
+    )
+    assert_same(out, SQL["dau_stream"], data_dir)
