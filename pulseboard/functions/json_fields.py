@@ -60,17 +60,3 @@ def is_object(parsed: Column) -> Column:
 def has_user(uid: Column) -> Column:
     """A uid names a user when it is present and not the empty text."""
     return F.coalesce(uid != F.lit(""), F.lit(False))
-
-
-def stamp_body(body: Column, received_ms: Column) -> Column:
-    """The body's JSON object with ``ts`` set to the receive time.
-
-    Any client ``ts`` is replaced; every other field keeps its value, type
-    and nesting (fields travel as variants). NULL when the body is not a JSON
-    object.
-    """
-    fields = F.try_parse_json(body).try_cast("map<string,variant>")
-    kept = F.map_filter(fields, lambda k, v: k != F.lit("ts"))
-    stamp = F.create_map(F.lit("ts"), received_ms.cast("variant"))
-    return F.when(fields.isNotNull(), F.to_json(F.map_concat(kept, stamp)))
-

@@ -29,16 +29,6 @@ def utc_hour(ms: Column) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
-def day_text(day: Column) -> Column:
-    """A DATE as 'yyyy-MM-dd' text."""
-    return day.cast("date").cast("string")
-
-
-def hour_labels() -> list[str]:
-    """The 24 hour labels '00' ... '23'."""
-    return [f"{h:02d}" for h in range(24)]
-
-
 def whole_years(born: Column, on: Column) -> Column:
     """Whole years from a birth DATE to a DATE (age on that day).
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions import has_user, id_text, non_empty
-from pulseboard.operators.activity import active_days, first_seen, on_day, on_days, previous_day
+from pulseboard.operators.activity import active_days, on_days, previous_day
 from pulseboard.operators.logs import distinct_messages, event_logs, startup_logs
 from pulseboard.plans.activity import dau_total, hours_frame, new_devices
 from pulseboard.plans.common import launches, logs, report_day_or_latest
