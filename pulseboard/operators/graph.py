@@ -45,11 +45,9 @@ def _large_star(e: DataFrame) -> DataFrame:
     m = n.groupBy("u").agg(F.min("v").alias("mv")).select(
         "u", F.least(F.col("u"), F.col("mv")).alias("m")
     )
-    return (
-        n.where(F.col("v") > F.col("u"))
-        .join(m, "u")
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .distinct()
+    # Duplicate edges are removed by the small-star step that follows.
+    return n.where(F.col("v") > F.col("u")).join(m, "u").select(
+        F.col("v").alias("a"), F.col("m").alias("b")
     )
 
 
@@ -70,10 +68,13 @@ def _is_star_forest(e: DataFrame) -> bool:
     """True when every edge links a leaf to a root: no node is both a parent
     and a child, and no child has two parents. Each star is then a whole
     component and its root, the smaller end of every edge, is its smallest
-    node, so the rounds can stop."""
-    two_parents = e.groupBy("a").count().where(F.col("count") > 1)
-    parent_is_child = e.select("b").join(e.select(F.col("a").alias("b")), "b", "left_semi")
-    return two_parents.limit(1).count() == 0 and parent_is_child.limit(1).count() == 0
+    node, so the rounds can stop. One aggregation over the nodes decides."""
+    roles = e.select(F.col("a").alias("n"), F.lit(1).alias("child"), F.lit(0).alias("parent")).unionByName(
+        e.select(F.col("b").alias("n"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    per_node = roles.groupBy("n").agg(F.sum("child").alias("c"), F.max("parent").alias("p"))
+    bad = per_node.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
