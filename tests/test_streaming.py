@@ -164,3 +164,19 @@ def test_jobs_take_a_given_stream_source(spark, landed, tmp_path):
         source=source,
     )
     assert_same(out, SQL["dau_stream"], data_dir)
+
+
+def test_sale_detail_rebuild_of_one_day_keeps_the_others(spark, data_root, tmp_path):
+    from pulseboard.plans import sales
+    from pulseboard.schemas import SALE_DETAIL_SCHEMA
+    from pulseboard.sources.sinks import read_partitioned
+
+    data_dir = f"{data_root}/sf0.01"
+    table = str(tmp_path / "sale_detail")
+    full = sorted(map(tuple, sales.sale_detail_build(spark, data_dir, table_path=table).collect()))
+    day = sales.sale_detail_build(
+        spark, data_dir, table_path=table, first_day="2026-03-04", last_day="2026-03-04"
+    )
+    assert {r["dt"] for r in day.collect()} == {"2026-03-04"}
+    stored = read_partitioned(spark, table, SALE_DETAIL_SCHEMA, "dt").select(*day.columns)
+    assert sorted(map(tuple, stored.collect())) == full
