@@ -16,9 +16,15 @@ from pyspark.sql import types as T
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` into the table, replacing only the partitions it holds."""
+    """Write ``df`` into the table, replacing only the partitions it holds.
+
+    The rows are rebalanced on the partition column first: adaptive
+    execution merges small output partitions and splits large ones, so a
+    day gets a few files of sensible size whatever the input's partitioning.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

@@ -101,6 +101,7 @@ def write_batch(df: DataFrame, path: str, day_col: str, epoch_id: int, fmt: str
     """Write a batch's rows into its own (day, batch_id) partitions, replacing them."""
     (
         df.withColumn(BATCH_COL, F.lit(epoch_id).cast("long"))
+        .hint("rebalance", day_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col, BATCH_COL)
@@ -177,6 +178,7 @@ def replace_days(rows: DataFrame, path: str, day_col: str, days: list[str]) -> N
             rows.where(F.col(day_col) == day)
             .drop(day_col)
             .withColumn(BATCH_COL, F.lit(WHOLE_DAY_BATCH).cast("long"))
+            .hint("rebalance")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(BATCH_COL)

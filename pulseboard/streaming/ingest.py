@@ -197,6 +197,7 @@ def replay_days(spark: SparkSession, base: str, first_day: str, last_day: str) -
         (
             logs.where((F.col("route") == route) & (F.col("log_date") == day))
             .select("msg_id", "stamped", F.lit(REPLAY_BATCH).cast("long").alias(BATCH_COL))
+            .hint("rebalance")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(BATCH_COL)
