@@ -188,7 +188,9 @@ def order_backfill(
     """
     base, _ = job_paths(spark, "orders", table_path, "")
     entries = read_table(spark, data_dir, "change_entries")
-    rows = order_rows(entries)
+    # Checkpointed once: the day range, the rewrite of each day and the
+    # rewrite's own reads all use these rows.
+    rows = order_rows(entries).checkpoint(eager=True)
     if first_day is None or last_day is None:
         span = rows.agg(F.min("create_date").alias("lo"), F.max("create_date").alias("hi")).first()
         first_day, last_day = first_day or span["lo"], last_day or span["hi"]
@@ -196,7 +198,7 @@ def order_backfill(
         return spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
     if first_day > last_day:
         raise ValueError("first_day must not be after last_day")
-    chosen = rows.where(F.col("create_date").between(first_day, last_day)).checkpoint(eager=True)
+    chosen = rows.where(F.col("create_date").between(first_day, last_day))
     days = calendar_days(first_day, last_day)
     replace_days(chosen, f"{base}/orders", "create_date", days)
     overwrite_partitions(reject_rows(entries), f"{base}/rejects_backfill", "change_date")
