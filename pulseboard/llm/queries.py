@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import decontaminate, language, packing, secrets, simhash
+from pulseboard.llm import (
+    context_tree,
+    decontaminate,
+    language,
+    neighbours,
+    packing,
+    repeats,
+    secrets,
+    simhash,
+    toxicity,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -74,3 +84,39 @@ def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how much of it."""
     docs, items = (read(spark, data_dir, t) for t in ("documents", "benchmark"))
     return decontaminate.find_test_items(docs, items)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a model of four of five folds of the documents."""
+    docs = read(spark, data_dir, "documents")
+    held_out = fold(5) == 1
+    found = context_tree.score_documents(docs, ~held_out)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labelled ones."""
+    docs, labels = (read(spark, data_dir, t) for t in ("documents", "labels"))
+    chain = toxicity.fit_chain(docs, labels, ("quality", "toxic"))
+    found = toxicity.classify_texts(docs, chain)
+    return found.select("doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_quality")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that no earlier passage of 20 words repeats, as a checksum."""
+    found = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth one."""
+    return neighbours.nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
