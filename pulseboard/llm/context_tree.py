@@ -95,8 +95,8 @@ class Tree:
     log10: np.ndarray  # row x next byte
 
 
-def kt(zeros: np.ndarray, ones: np.ndarray, log_gamma: np.ndarray) -> np.ndarray:
-    """Log-probability that the estimator gives a string of these counts.
+def kt(both: np.ndarray, log_gamma: np.ndarray) -> np.ndarray:
+    """Log-probability that the estimator gives a string of these counts of 0 and 1.
 
     ``log_gamma`` has ln Gamma(n + 1/2) - ln Gamma(1/2) and ln n! by n; larger
     counts use Stirling's series.
@@ -112,6 +112,7 @@ def kt(zeros: np.ndarray, ones: np.ndarray, log_gamma: np.ndarray) -> np.ndarray
         far = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x)
         return np.where(n < log_gamma.shape[1], log_gamma[1, np.minimum(n, log_gamma.shape[1] - 1)], far)
 
+    zeros, ones = both[..., 0], both[..., 1]
     return half(zeros) + half(ones) - whole(zeros + ones)
 
 
@@ -152,36 +153,33 @@ def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
         if d < depth:
             np.subtract.at(rest, parents[d], levels[d + 1][1])
             np.add.at(deeper, parents[d], below)
-        both = decisions(counts)
-        own = kt(both[..., 0], both[..., 1], table)
-        if d == depth:
-            own_share[d], below = np.ones((len(counts), 255), np.float32), own
-        else:
-            pooled = decisions(rest)
-            deeper += kt(pooled[..., 0], pooled[..., 1], table)
-            below = np.logaddexp(own, deeper) - np.log(2)
-            own_share[d] = np.exp(own - np.log(2) - below).astype(np.float32)
-        rests[d] = rest
+        own_share[d] = np.ones((len(counts), 255), np.float32)
+        for part in parts_of(len(counts)):
+            own, pooled = (kt(decisions(x[part]), table) for x in (counts, rest))
+            if d == depth:
+                deeper[part] = own
+            else:
+                whole = np.logaddexp(own, deeper[part] + pooled) - np.log(2)
+                own_share[d][part] = np.exp(own - np.log(2) - whole)
+                deeper[part] = whole
+        rests[d], below = rest, deeper
 
     first_row = np.cumsum([0, *[len(codes) for codes, _ in levels]])
     log10 = np.empty((first_row[-1], 256), np.float32)
     children = []
-    mixed = left = np.empty(0)
+    mixed, left = np.zeros((1, 255)), np.ones((1, 255))
     for d, (codes, counts) in enumerate(levels):  # the mixture on the way down
-        both = decisions(counts)
-        one = (both[..., 1] + 0.5) / (both.sum(axis=2) + 1)
         if d:
             mixed, left = mixed[parents[d - 1]], left[parents[d - 1]]
-        else:
-            mixed, left = np.zeros_like(one), np.ones_like(one)
-        mixed, left = mixed + left * own_share[d] * one, left * (1 - own_share[d])
-        pooled = decisions(rests[d])
-        final = mixed + left * (pooled[..., 1] + 0.5) / (pooled.sum(axis=2) + 1)
-        bits = np.log10(np.stack([1 - final, final], axis=2)).reshape(len(codes), 510)
-        path = np.zeros((len(codes), 512))
-        for m in range(2, 512):
-            path[:, m] = path[:, m // 2] + bits[:, m - 2]
-        log10[first_row[d] : first_row[d + 1]] = path[:, 256:]
+        for part in parts_of(len(codes)):
+            mixed[part] += left[part] * own_share[d][part] * chance_of_one(decisions(counts[part]))
+            left[part] *= 1 - own_share[d][part]
+            final = mixed[part] + left[part] * chance_of_one(decisions(rests[d][part]))
+            bits = np.log10(np.stack([1 - final, final], axis=2)).reshape(len(final), 510)
+            path = np.zeros((len(final), 512))
+            for m in range(2, 512):
+                path[:, m] = path[:, m // 2] + bits[:, m - 2]
+            log10[first_row[d] : first_row[d + 1]][part] = path[:, 256:]
         if d < depth:
             to = np.full((len(codes), 256), -1, np.int32)
             next_codes = levels[d + 1][0]
@@ -190,6 +188,15 @@ def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
     return Tree(depth, children, log10)
 
 
+def parts_of(count: int, size: int = 512) -> list[slice]:
+    """Slices of so many contexts at a time, to keep the arrays between steps small."""
+    return [slice(at, at + size) for at in range(0, count, size)]
+
+
+def chance_of_one(both: np.ndarray) -> np.ndarray:
+    return (both[..., 1] + 0.5) / (both.sum(axis=2) + 1)
+
+
 def fit_tree(texts: DataFrame, depth: int, least_share: float) -> Tree:
     """Learn a tree from the texts, over all of which contexts are counted.
 
@@ -262,7 +269,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 def score_documents(
     docs: DataFrame,
     training: Column,
-    depth: int = 6,
+    depth: int = 5,
     least_share: float = 2.0**-16,
     frequent_share: float = 2.0**-20,
     id_col: str = "doc_id",
