@@ -28,6 +28,8 @@ def text_slices(
             to = max(at + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
             yield batch.slice(at, to - at), texts.slice(at, to - at)
             at = to
+        # Workers of one executor share its memory, also with later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool) -> tuple[pa.Array, np.ndarray]:

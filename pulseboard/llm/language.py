@@ -36,6 +36,9 @@ BUCKETS = 1 << 16
 
 UNKNOWN = "und"
 
+#: Text scored at once: every letter takes some sixty bytes of working memory.
+SLICE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -109,7 +112,7 @@ def fit_languages(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         size = BUCKETS + len(SCRIPT_STARTS)
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, most_bytes=SLICE_BYTES):
             words = find_words(texts)
             names = rows.column(0).dictionary_encode()
             of_word = np.repeat(names.indices.to_numpy(), np.diff(words.starts))
@@ -200,7 +203,7 @@ def identify_languages(
     languages = model.languages
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, most_bytes=SLICE_BYTES):
             words = find_words(texts)
             count, n = rows.num_rows, len(words.begins)
             share = np.zeros((count, len(languages) + 1))
