@@ -1,13 +1,13 @@
 """Column expressions that read fields out of app log bodies.
 
 A body is the JSON text an app sent. It is parsed once into a struct of
-text fields; a corrupt-record column marks bodies that are not a JSON
-object (truncated text, arrays, bare values). Text fields keep the value
+text fields, which is NULL for bodies that are not exactly one JSON object
+(truncated text, text after the object, single quotes, arrays, bare values). Text fields keep the value
 exactly as sent: a JSON string is unquoted, any other value is its JSON
 text, and JSON null or a missing key is NULL.
 
-Integer fields are parsed apart, with integer types: a value that is not
-a JSON integer (a string "5", a fraction, an overflow) turns into NULL for
+Number fields are parsed apart, with integer types (``ts``, a time in
+milliseconds, may have a fraction): a value that is not such a number (a string "5", a fraction, an overflow) turns into NULL for
 that field alone, and the other fields keep their values.
 """
 
@@ -27,24 +27,31 @@ INT_FIELDS = {
     "pageId": T.IntegerType(),
     "nextPageId": T.IntegerType(),
     "itemId": T.LongType(),
-    "ts": T.LongType(),
+    "ts": T.DecimalType(20, 3),
 }
 
-_CORRUPT = "_corrupt_body"
+_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in TEXT_FIELDS])
 
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType(), True) for n in TEXT_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+#: JSON as the standard has it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in INT_FIELDS.items()])
 
 
+def one_of_array(body: Column) -> Column:
+    """The body as the text of a JSON array, which text after an object breaks."""
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
+def only_element(found: Column) -> Column:
+    """The element of an array that has just one; otherwise NULL. The array is computed once."""
+    one = F.transform(F.array(found), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
+    return F.get(one, F.lit(0))
+
+
 def parse_text_fields(body: Column) -> Column:
-    """Struct of the text fields plus the corrupt-record marker."""
-    return F.from_json(
-        body, _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
+    """Struct of the text fields; NULL unless the body is one JSON object."""
+    return only_element(F.from_json(one_of_array(body), T.ArrayType(_TEXT_SCHEMA), _STRICT))
 
 
 def parse_int_fields(body: Column) -> Column:
@@ -54,7 +61,7 @@ def parse_int_fields(body: Column) -> Column:
 
 def is_object(parsed: Column) -> Column:
     """True when the parsed body was a JSON object (never NULL)."""
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    return parsed.isNotNull()
 
 
 def has_user(uid: Column) -> Column:

@@ -1,6 +1,7 @@
 """Masks for personal data in stored orders.
 
-Both masks are idempotent: masking a masked value changes nothing.
+They are applied once, to the values as the shop sent them: masking a masked value
+may hide more of it.
 """
 
 from __future__ import annotations

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def label(value: Column) -> Column:
-    """A dimension label: surrounding spaces trimmed, lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(value))
+    """A dimension label: surrounding white space trimmed, lower-cased; NULL stays NULL."""
+    return F.lower(F.trim(value, F.lit(" \t\n\x0b\f\r")))
 
 
 def non_empty(value: Column) -> Column:

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from pulseboard.session import checkpoint_dir
 
-#: Upper bound on rounds; the algorithm needs O(log n) of them.
-MAX_ROUNDS = 64
-
 
 def _oriented(edges: DataFrame) -> DataFrame:
     """Distinct (a, b) with a > b, self-loops dropped."""
@@ -77,7 +74,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of ``edges`` (columns src, dst; string labels).
 
     Returns (node, component, size): component is the smallest node label
@@ -85,12 +82,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     checkpoint_dir(edges.sparkSession)
     e = _oriented(edges).checkpoint(eager=True)
-    rounds = 0
     while not _is_star_forest(e):
-        if rounds == max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        rounds += 1
     members = e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         e.select(F.col("b").alias("node"), F.col("b").alias("component"))
     ).distinct()

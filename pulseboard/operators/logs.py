@@ -20,6 +20,7 @@ from pulseboard.functions import (
     utc_day,
     utc_hour,
 )
+from pulseboard.functions.json_fields import one_of_array, only_element
 
 STARTUP = "startup"
 EVENT = "event"
@@ -137,7 +138,8 @@ def stamp_and_route(app_logs: DataFrame, keep_body: bool = False) -> DataFrame:
     is parsed once, into a map of variants; ``stamped`` is NULL for bodies
     that are not JSON objects, which go to quarantine.
     """
-    fields = F.try_parse_json(F.col("body")).try_cast("map<string,variant>")
+    found = F.try_parse_json(one_of_array(F.col("body")))
+    fields = only_element(found.try_cast("array<map<string,variant>>"))
     log_type = F.try_variant_get(fields["logType"], "$", "string")
     kept = F.map_filter(fields, lambda k, v: k != F.lit("ts"))
     stamp = F.create_map(F.lit("ts"), F.col("received_ms").cast("variant"))

@@ -60,13 +60,14 @@ def latest_by_key(rows: DataFrame, key: str, order_cols: list[str], keep: list[s
     )
 
 
-def latest_valid_orders(entries: DataFrame) -> DataFrame:
+def latest_valid_orders(entries: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per valid order id: its latest valid insert, fields as text.
 
-    Columns: id, executed_ms, entry_id, row_index and the other order fields.
+    Columns: id, executed_ms, entry_id, row_index and ``fields``, by default all
+    other order fields. Only those are shuffled, so ask for few.
     """
     valid = order_inserts(entries).where(is_valid_order())
-    fields = [f for f in ORDER_TEXT_FIELDS if f != "id"]
+    fields = fields or [f for f in ORDER_TEXT_FIELDS if f != "id"]
     return latest_by_key(valid, "id", ["executed_ms", "entry_id", "row_index"], fields)
 
 
@@ -82,13 +83,14 @@ def with_order_buckets(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_for_reports(entries: DataFrame) -> DataFrame:
-    """Latest valid orders with create_date, create_hour and a decimal ``amount``."""
-    return with_order_buckets(latest_valid_orders(entries))
+def orders_for_reports(entries: DataFrame, *fields: str) -> DataFrame:
+    """Latest valid orders with create_date, create_hour, a decimal ``amount`` and ``fields``."""
+    return with_order_buckets(latest_valid_orders(entries, ["create_time", "total_amount", *fields]))
 
 
 def store_format(orders: DataFrame) -> DataFrame:
-    """Rows of the order table: contact masked, amount as decimal, day and hour."""
+    """Rows of the order table: contact masked, amount as decimal, day and hour,
+    and the keys that order an id's inserts."""
     masked = orders.withColumns(
         {
             "consignee": mask_name(F.col("consignee")),
@@ -98,4 +100,4 @@ def store_format(orders: DataFrame) -> DataFrame:
             "create_hour": F.substring("create_time", 12, 2),
         }
     )
-    return masked.select(*ORDER_COLUMNS)
+    return masked.select(*ORDER_COLUMNS, "executed_ms", "entry_id", "row_index")

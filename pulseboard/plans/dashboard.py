@@ -211,7 +211,7 @@ def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (day, uid) of users with a valid order created that day."""
     return (
-        valid_orders(spark, data_dir)
+        valid_orders(spark, data_dir, "user_id")
         .where(non_empty(F.col("user_id")))
         .select(F.col("create_date").alias("day"), F.col("user_id").alias("uid"))
         .distinct()

@@ -76,7 +76,7 @@ def client_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         bucket = bucket.when(delay < bound, F.lit(name))
     bucket = bucket.otherwise(F.lit("over_1d"))
     return rows.groupBy("log_date", bucket.alias("bucket")).agg(
-        F.countDistinct("msg_id").alias("logs"), F.max(delay).alias("max_delay_ms")
+        F.countDistinct("msg_id").alias("logs"), F.max(delay).cast("long").alias("max_delay_ms")
     )
 
 

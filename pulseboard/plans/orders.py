@@ -30,8 +30,9 @@ from pulseboard.functions.text import decimal_amount
 AMOUNT = "decimal(26,2)"
 
 
-def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_for_reports(read_table(spark, data_dir, "change_entries"))
+def valid_orders(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Latest valid orders: id, day, hour, amount and the order fields asked for."""
+    return orders_for_reports(read_table(spark, data_dir, "change_entries"), *fields)
 
 
 def _sum_amount(col: str = "amount") -> F.Column:
@@ -78,7 +79,7 @@ def order_amount_by_hour(
 
 def order_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, amount, orders without amount and late inserts per creation day and hour."""
-    rows = valid_orders(spark, data_dir)
+    rows = valid_orders(spark, data_dir, "user_id")
     return rows.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"),
         F.countDistinct(F.when(non_empty(F.col("user_id")), F.col("user_id"))).alias("buyers"),
@@ -92,7 +93,7 @@ def order_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and amount per creation day by inserted status and payment method."""
-    rows = valid_orders(spark, data_dir)
+    rows = valid_orders(spark, data_dir, "order_status", "payment_way")
     return rows.groupBy("create_date", "order_status", "payment_way").agg(
         F.count(F.lit(1)).alias("orders"), _sum_amount().alias("order_amount")
     )
@@ -121,7 +122,7 @@ def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_contact_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked consignee name and phone of every stored order."""
-    rows = valid_orders(spark, data_dir)
+    rows = valid_orders(spark, data_dir, "consignee", "consignee_tel")
     return rows.select(
         "id",
         mask_name(F.col("consignee")).alias("consignee_masked"),
@@ -252,7 +253,7 @@ def order_line_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime orders, amount, first and last order time and provinces of every buyer."""
-    rows = valid_orders(spark, data_dir).where(non_empty(F.col("user_id")))
+    rows = valid_orders(spark, data_dir, "user_id", "province_id").where(non_empty(F.col("user_id")))
     return rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
         _sum_amount().alias("order_amount"),
@@ -268,7 +269,7 @@ PROVINCE_BAND_WIDTH = 100
 
 def province_sales(spark: SparkSession, data_dir: str, report_date: str | None = None) -> DataFrame:
     """Orders per province on a date, zero-filled, with a colour band and a rank."""
-    rows = valid_orders(spark, data_dir)
+    rows = valid_orders(spark, data_dir, "province_id")
     day = _order_day(rows, report_date)
     counts = (
         rows.where(F.col("create_date") == day)
@@ -292,7 +293,7 @@ def province_sales(spark: SparkSession, data_dir: str, report_date: str | None =
 
 def province_amount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, orders and buyers per province and creation day, with the day's share."""
-    rows = valid_orders(spark, data_dir)
+    rows = valid_orders(spark, data_dir, "province_id", "user_id")
     per = rows.groupBy("create_date", "province_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.countDistinct(F.when(non_empty(F.col("user_id")), F.col("user_id"))).alias("buyers"),
@@ -322,7 +323,7 @@ def new_vs_returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     the creation day of their earliest order (smallest create_time).
     Columns: create_date, buyers, new_buyers, returning_buyers, orders.
     """
-    rows = valid_orders(spark, data_dir).where(non_empty(F.col("user_id")))
+    rows = valid_orders(spark, data_dir, "user_id").where(non_empty(F.col("user_id")))
     firsts = rows.groupBy("user_id").agg(
         F.substring(F.min("create_time"), 1, 10).alias("first_day")
     )

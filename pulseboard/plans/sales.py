@@ -16,19 +16,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions import id_text, whole_years
-from pulseboard.operators.joins import small_side
 from pulseboard.plans.orders import valid_orders
 from pulseboard.schemas import SALE_DETAIL_COLUMNS, SALE_DETAIL_SCHEMA
-from pulseboard.session import work_path
+from pulseboard.session import checkpoint_dir, work_path
 from pulseboard.sources import read_table
-from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
+from pulseboard.sources.sinks import empty_partitions, overwrite_partitions, read_partitioned
 
 AMOUNT = "decimal(26,2)"
 
 
 def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale detail rows, one per (dt, user_id, sku_id), computed lazily."""
-    orders = valid_orders(spark, data_dir).select(
+    orders = valid_orders(spark, data_dir, "user_id").select(
         "id", F.col("user_id").alias("order_user"), F.col("create_date").alias("dt")
     )
     lines = (
@@ -53,12 +52,12 @@ def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         "birthday",
         F.col("user_level").try_cast("int").alias("user_level"),
     )
-    skus = small_side(
+    skus = (
         read_table(spark, data_dir, "sku_info").select(
             "sku_id", "spu_id", "price", "sku_name", "tm_id", "category3_id"
         )
     )
-    categories = small_side(read_table(spark, data_dir, "categories"))
+    categories = read_table(spark, data_dir, "categories")
     joined = per.join(users, "order_user").join(skus, "sku_id").join(categories, "category3_id")
     return joined.select(
         "dt",
@@ -96,20 +95,26 @@ def sale_detail_build(
     the table stays as it is. Without one, every day is built.
     """
     path = table_path or work_path(spark, "sale_detail")
-    rows = sale_detail(spark, data_dir)
-    if first_day:
-        rows = rows.where(F.col("dt") >= first_day)
-    if last_day:
-        rows = rows.where(F.col("dt") <= last_day)
-    overwrite_partitions(rows.select(*SALE_DETAIL_COLUMNS), path, "dt")
+
+    def in_range(rows: DataFrame) -> DataFrame:
+        if first_day:
+            rows = rows.where(F.col("dt") >= first_day)
+        return rows.where(F.col("dt") <= last_day) if last_day else rows
+
+    def days_of(table: DataFrame | None) -> set[str]:
+        return set() if table is None else {r.dt for r in in_range(table).select("dt").distinct().collect()}
+
+    before = days_of(read_partitioned(spark, path, SALE_DETAIL_SCHEMA, "dt"))
+    rows = in_range(sale_detail(spark, data_dir)).select(*SALE_DETAIL_COLUMNS)
+    if before:  # the old days are compared with the new ones, from one computation
+        checkpoint_dir(spark)
+        rows = rows.checkpoint()
+        empty_partitions(rows, path, "dt", sorted(before - days_of(rows)))
+    overwrite_partitions(rows, path, "dt")
     built = read_partitioned(spark, path, SALE_DETAIL_SCHEMA, "dt")
     if built is None:
         return spark.createDataFrame([], SALE_DETAIL_SCHEMA)
-    if first_day:
-        built = built.where(F.col("dt") >= first_day)
-    if last_day:
-        built = built.where(F.col("dt") <= last_day)
-    return built.select(*SALE_DETAIL_COLUMNS)
+    return in_range(built).select(*SALE_DETAIL_COLUMNS)
 
 
 def _search_day(detail: DataFrame, report_date: str | None) -> str:

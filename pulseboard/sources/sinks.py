@@ -31,6 +31,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def empty_partitions(df: DataFrame, path: str, partition_col: str, days: list[str]) -> None:
+    """Overwrite the partitions of ``days`` with no rows; ``df`` gives the columns."""
+    for day in days:
+        df.where(F.lit(False)).drop(partition_col).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).parquet(f"{path}/{partition_col}={day}")
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: T.StructType, partition_col: str
 ) -> DataFrame | None:

@@ -8,7 +8,6 @@ inference and prunes columns and pushes filters straight into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseboard.schemas import RAW_TABLES
 
@@ -17,41 +16,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-#: Raw fact tables: the ones large enough to need every core.
-FACT_TABLES = ("app_logs", "change_entries")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its fixed schema.
-
-    A fact table stored in fewer splits than the session has cores (one
-    large row group, say) is spread over all cores so that parsing runs in
-    parallel. Large inputs already have many splits and are read as they are.
-    """
-    schema = RAW_TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return spread_small_input(df, file_scan=True) if name in FACT_TABLES else df
-
-
-def spread_small_input(df: DataFrame, file_scan: bool = False) -> DataFrame:
-    """Spread ``df`` evenly over all cores when it has fewer partitions than
-    the session has cores; otherwise return it as it is.
-
-    Rows are hashed on their position, not on a key, so even a message
-    redelivered a great many times cannot pile up in one task; later
-    deduplication combines copies map-side before its own shuffle. For a
-    file scan (``file_scan``) the position is the file's row index, which
-    keeps filters pushed down into the scan; other inputs (stream
-    micro-batches) use ``monotonically_increasing_id``.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if file_scan:
-        return df.repartition(cores, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    column = "_row_position"
-    return (
-        df.withColumn(column, F.monotonically_increasing_id())
-        .repartition(cores, column)
-        .drop(column)
-    )
+    """Read one raw table with its fixed schema."""
+    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))

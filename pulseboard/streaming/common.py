@@ -33,6 +33,16 @@ def job_paths(spark: SparkSession, name: str, table_path: str | None, checkpoint
     return table_path or f"{base}/table", checkpoint_path or f"{base}/checkpoint"
 
 
+#: Low bits of a batch key that hold the batch's number within its query.
+EPOCH_BITS = 30
+
+
+def batch_key(query_id: str, epoch_id: int) -> int:
+    """The batch partition of a query's batch: the same when a batch is replayed,
+    another for a query with a new checkpoint, whose numbers start at 0 again."""
+    return int(query_id.replace("-", "")[:8], 16) << EPOCH_BITS | epoch_id
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -40,13 +50,17 @@ def start_batches(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start a micro-batch query calling ``handle(batch, epoch_id)`` per batch.
+    """Start a micro-batch query calling ``handle(batch, batch_key)`` per batch.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
     ``{"availableNow": True}`` processes what is there and stops (backfills,
     tests), ``{"processingTime": "5 seconds"}`` keeps running.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    def keyed(batch: DataFrame, epoch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, batch_key(query_id, epoch_id))
+
+    writer = stream.writeStream.foreachBatch(keyed).option("checkpointLocation", checkpoint_path)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -23,7 +23,6 @@ from pulseboard.operators.logs import parse_logs, startup_logs
 from pulseboard.plans.common import launches
 from pulseboard.schemas import DAU_COLUMNS, DAU_SCHEMA
 from pulseboard.sources import read_stream
-from pulseboard.sources.tables import spread_small_input
 from pulseboard.sources.sinks import read_partitioned
 from pulseboard.streaming.common import (
     append_improvements,
@@ -65,7 +64,7 @@ def launch_rank():
 
 def merge_launches(batch: DataFrame, table_path: str, epoch_id: int) -> list[str]:
     """Merge a batch of raw logs into the table; returns the days it touched."""
-    rows = launch_rows(spread_small_input(batch)).persist()
+    rows = launch_rows(batch).persist()
     days = sorted(r[0] for r in rows.select("log_date").distinct().collect())
     if days:
         append_improvements(

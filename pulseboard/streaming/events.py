@@ -20,7 +20,6 @@ from pulseboard.functions import has_user
 from pulseboard.operators.logs import decode_events
 from pulseboard.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from pulseboard.sources import read_stream
-from pulseboard.sources.tables import spread_small_input
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
 from pulseboard.streaming.common import (
     job_paths,
@@ -48,7 +47,7 @@ HOURLY_SCHEMA = T.StructType(
 
 def append_events(batch: DataFrame, table_path: str, epoch_id: int) -> DataFrame:
     """Store the batch's new events; returns them."""
-    rows = decode_events(spread_small_input(batch)).select(*EVENT_COLUMNS).persist()
+    rows = decode_events(batch).select(*EVENT_COLUMNS).persist()
     new = unseen_rows(
         rows, table_path, STORED_EVENTS, "msg_id", "log_date", epoch_id, time_col="ts"
     ).persist()

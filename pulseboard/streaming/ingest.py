@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from pulseboard.operators.logs import EVENT, STARTUP, route_of, stamp_and_route
 from pulseboard.sources import read_stream
-from pulseboard.sources.tables import spread_small_input
 from pulseboard.sources.sinks import read_partitioned
 from pulseboard.streaming.common import (
     BATCH_COL,
@@ -66,7 +65,7 @@ def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
     """Stamp, archive, route and quarantine one batch of received logs."""
     paths = output_paths(base)
     stamped = (
-        stamp_and_route(spread_small_input(batch), keep_body=True)
+        stamp_and_route(batch, keep_body=True)
         .dropDuplicates(["msg_id"])
         .persist()
     )

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from pulseboard.operators.logs import decode_startups
 from pulseboard.operators.orders import latest_valid_orders
 from pulseboard.sources import read_stream
-from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
+from pulseboard.sources.sinks import empty_partitions, overwrite_partitions, read_partitioned
 from pulseboard.streaming.common import (
+    EPOCH_BITS,
     job_paths,
     run_until_done,
     start_batches,
@@ -85,6 +86,8 @@ def live_metrics_stream(
 
     def on_order_days(days: list[str]) -> None:
         rows = amount_hours(spark, order_path, days).checkpoint(eager=True)
+        left = {r.day for r in rows.select("day").distinct().collect()}
+        empty_partitions(rows, metric_paths["order_amount"], "day", sorted(set(days) - left))
         overwrite_partitions(rows, metric_paths["order_amount"], "day")
 
     logs = log_source if log_source is not None else read_stream(
@@ -149,4 +152,9 @@ def batch_preview(
     run_until_done([q1, q2])
     schema = "key string, row string, stream string, batch_id long"
     parts = [spark.read.schema(schema).parquet(p) for p in (base, f"{base}_orders")]
-    return parts[0].unionByName(parts[1]).select("stream", "batch_id", "key", "row")
+    return parts[0].unionByName(parts[1]).select(
+        "stream",
+        F.col("batch_id").bitwiseAND(F.lit((1 << EPOCH_BITS) - 1)).alias("batch_id"),
+        "key",
+        "row",
+    )

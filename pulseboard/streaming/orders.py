@@ -5,8 +5,9 @@ quarantines the rows without an id or a usable create_time, keeps the
 latest insert per id and masks the contact fields. The table is
 merge-on-read in (create_date, batch_id) partitions: a batch appends only
 the orders that are new or carry a later insert than the ones stored, and
-readers take the latest (executed_ms, entry_id, row_index) per id, so a
-replayed batch rewrites its own partitions and changes nothing.
+readers take the latest (executed_ms, entry_id, row_index) per day and id, so
+a replayed batch rewrites its own partitions and changes nothing. When a later
+insert moves an order to another day, a removal is appended to the old one.
 
 Backfill: rebuild the orders of a range of creation days from the whole
 feed and replace only those days.
@@ -21,7 +22,6 @@ from pyspark.sql import types as T
 from pulseboard.functions import utc_day
 from pulseboard.operators.orders import (
     is_valid_order,
-    latest_by_key,
     latest_valid_orders,
     order_inserts,
     reject_reason,
@@ -29,11 +29,8 @@ from pulseboard.operators.orders import (
 )
 from pulseboard.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from pulseboard.sources import read_stream, read_table
-from pulseboard.sources.tables import spread_small_input
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
 from pulseboard.streaming.common import (
-    append_improvements,
-    calendar_days,
     job_paths,
     replace_days,
     run_until_done,
@@ -45,7 +42,10 @@ from pulseboard.streaming.common import (
 
 ORDER_KEYS = ["executed_ms", "entry_id", "row_index"]
 TABLE_COLUMNS = ORDER_SCHEMA.fieldNames()
-STORED_SCHEMA = with_batch_col(ORDER_SCHEMA)
+#: ``removed`` marks that a later insert moved the order to another day.
+STORED_SCHEMA = with_batch_col(
+    T.StructType([*ORDER_SCHEMA.fields, T.StructField("removed", T.BooleanType())])
+)
 
 REJECT_SCHEMA = with_batch_col(
     T.StructType(
@@ -63,16 +63,9 @@ REJECT_SCHEMA = with_batch_col(
 )
 
 
-def keep_latest_order(rows: DataFrame) -> DataFrame:
-    """One row per id: the latest insert by (executed_ms, entry_id, row_index)."""
-    others = [c for c in TABLE_COLUMNS if c not in ORDER_KEYS and c != "id"]
-    return latest_by_key(rows, "id", ORDER_KEYS, others).select(*TABLE_COLUMNS)
-
-
 def order_rows(entries: DataFrame) -> DataFrame:
     """Latest valid insert per id of a set of entries, in table layout."""
-    latest = latest_valid_orders(entries)
-    return store_format(latest).join(latest.select("id", *ORDER_KEYS), "id").select(*TABLE_COLUMNS)
+    return store_format(latest_valid_orders(entries)).select(*TABLE_COLUMNS)
 
 
 def reject_rows(entries: DataFrame) -> DataFrame:
@@ -97,34 +90,71 @@ def reject_rows(entries: DataFrame) -> DataFrame:
 
 def merge_orders(batch: DataFrame, table_path: str, rejects_path: str, epoch_id: int) -> list[str]:
     """Merge one batch of change entries into the order table; returns touched days."""
-    batch = spread_small_input(batch)
     rejects = unseen_rows(
         reject_rows(batch), rejects_path, REJECT_SCHEMA, "reject_key", "change_date", epoch_id,
         time_col="executed_ms",
     )
     write_batch(rejects, rejects_path, "change_date", epoch_id)
-    rows = order_rows(batch).persist()
+    rows = with_moves(order_rows(batch), table_path, epoch_id).persist()
     days = sorted(r[0] for r in rows.select("create_date").distinct().collect())
     if days:
-        append_improvements(
-            rows, table_path, STORED_SCHEMA, ["id"], insert_rank, "create_date", days,
-            epoch_id, smallest_wins=False,
-        )
+        write_batch(rows, table_path, "create_date", epoch_id)
     rows.unpersist()
     return days
 
 
+def with_moves(rows: DataFrame, table_path: str, epoch_id: int) -> DataFrame:
+    """The rows that are later than the stored insert of their id, and for each order
+    that thereby changes its day a row that removes it from the old one.
+
+    Only ids, insert keys and days of the stored orders are read for that.
+    """
+    rows = rows.withColumn("removed", F.lit(False))
+    stored = read_partitioned(rows.sparkSession, table_path, STORED_SCHEMA, "create_date")
+    if stored is None:
+        return rows
+    kept = ~F.coalesce(F.col("removed"), F.lit(False))
+    last = (
+        stored.where((F.col("batch_id") != epoch_id) & kept)
+        .groupBy("id")
+        .agg(F.max(F.struct(insert_rank().alias("rank"), F.col("create_date").alias("day"))).alias("old"))
+    )
+    later = F.col("old").isNull() | (insert_rank() > F.col("old.rank"))
+    new = rows.join(last, "id", "left").where(later)
+    moved = new.where(F.col("old.day") != F.col("create_date"))
+    others = [c for c in TABLE_COLUMNS if c not in ("id", "create_date", *ORDER_KEYS)]
+    removals = moved.withColumns(
+        {
+            **{c: F.lit(None).cast(ORDER_SCHEMA[c].dataType) for c in others},
+            "create_date": F.col("old.day"),
+            "removed": F.lit(True),
+        }
+    )
+    return new.unionByName(removals).drop("old")
+
+
 def insert_rank():
     """Order of inserts of one order id: the latest (executed_ms, entry_id, row_index) wins."""
     return F.struct(*ORDER_KEYS)
 
 
 def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored orders, one row per id (latest insert, also across days)."""
+    """The stored orders, one row per id.
+
+    Each day is complete in itself, so a filter on create_date reads that day alone.
+    """
     table = read_partitioned(spark, table_path, STORED_SCHEMA, "create_date")
     if table is None:
         return spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
-    return keep_latest_order(table.drop("batch_id")).select(*ORDER_COLUMNS)
+    rest = [c for c in TABLE_COLUMNS if c not in ("id", "create_date", *ORDER_KEYS)]
+    last = F.max(F.struct(*ORDER_KEYS, F.coalesce("removed", F.lit(False)).alias("removed"), *rest))
+    return (
+        table.groupBy("create_date", "id")
+        .agg(last.alias("last"))
+        .where(~F.col("last.removed"))
+        .select("create_date", "id", "last.*")
+        .select(*ORDER_COLUMNS)
+    )
 
 
 def start_order_stream(
@@ -199,7 +229,10 @@ def order_backfill(
     if first_day > last_day:
         raise ValueError("first_day must not be after last_day")
     chosen = rows.where(F.col("create_date").between(first_day, last_day))
-    days = calendar_days(first_day, last_day)
+    stored = read_partitioned(spark, f"{base}/orders", STORED_SCHEMA, "create_date")
+    old = chosen if stored is None else stored.where(F.col("create_date").between(first_day, last_day))
+    both = chosen.select("create_date").union(old.select("create_date")).distinct()
+    days = sorted(r[0] for r in both.collect())
     replace_days(chosen, f"{base}/orders", "create_date", days)
     overwrite_partitions(reject_rows(entries), f"{base}/rejects_backfill", "change_date")
     return read_order_table(spark, f"{base}/orders").where(
