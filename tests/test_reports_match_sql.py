@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from pulseboard.plans import activity, dashboard, logs, orders, sales
+from pulseboard.plans import activity, dashboard, logs, orders, sales, sessions
 from pulseboard.plans.sql import load_sql
 from pulseboard.streaming import dau, events, ingest, live
 from pulseboard.streaming import orders as order_jobs
@@ -13,6 +13,7 @@ from pulseboard.streaming import orders as order_jobs
 from tests.compare import assert_same
 
 REPORTS = {
+    "app_sessions": sessions.app_sessions,
     "next_day_retention": activity.next_day_retention,
     "new_user_retention": activity.new_user_retention,
     "weekly_active_users": activity.weekly_active_users,
