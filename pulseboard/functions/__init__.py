@@ -8,11 +8,11 @@ from pulseboard.functions.json_fields import (
 )
 from pulseboard.functions.masking import mask_name, mask_phone
 from pulseboard.functions.text import decimal_amount, id_text, label, non_empty, starts_with_hour
-from pulseboard.functions.time import utc_date, utc_day, utc_hour, whole_years
+from pulseboard.functions.time import clock_seconds, utc_date, utc_day, utc_hour, whole_years
 
 __all__ = [
     "has_user", "is_object", "parse_int_fields", "parse_text_fields",
     "mask_name", "mask_phone",
     "decimal_amount", "id_text", "label", "non_empty", "starts_with_hour",
-    "utc_date", "utc_day", "utc_hour", "whole_years",
+    "clock_seconds", "utc_date", "utc_day", "utc_hour", "whole_years",
 ]

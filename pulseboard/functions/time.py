@@ -29,6 +29,17 @@ def utc_hour(ms: Column) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def clock_seconds(text: Column) -> Column:
+    """Seconds of a 'yyyy-MM-dd HH:mm:ss' clock time, counted without any time zone.
+
+    NULL for text of another form and for times that do not exist.
+    """
+    form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    at = F.when(text.rlike(form), text).try_cast("timestamp_ntz")
+    in_day = F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    return F.unix_date(at.cast("date")).cast("long") * 86_400 + in_day
+
+
 def whole_years(born: Column, on: Column) -> Column:
     """Whole years from a birth DATE to a DATE (age on that day).
 

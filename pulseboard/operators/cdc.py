@@ -66,10 +66,6 @@ def image_value(image: Column, name: str) -> Column:
     return F.get(F.filter(image, lambda c: c["name"] == F.lit(name)), 0)["value"]
 
 
-def image_has(image: Column, name: str) -> Column:
-    return F.exists(image, lambda c: c["name"] == F.lit(name))
-
-
 def image_map(image: Column) -> Column:
     """An image as a map from column name to value text (NULL values kept).
 

@@ -42,6 +42,16 @@ ORDER_LINES = _struct(
     ("create_time", _S),
 )
 
+PAYMENTS = _struct(
+    ("payment_id", _L),
+    ("order_id", _L),
+    ("payment_way", _S),
+    ("payment_status", _S),
+    ("total_amount", T.DecimalType(16, 2)),
+    ("create_time", _S),
+    ("payment_time", _S),
+)
+
 SHOP_USERS = _struct(
     ("user_id", _L),
     ("login_name", _S),
@@ -89,6 +99,7 @@ RAW_TABLES = {
     "app_logs": APP_LOGS,
     "change_entries": CHANGE_ENTRIES,
     "order_lines": ORDER_LINES,
+    "payments": PAYMENTS,
     "shop_users": SHOP_USERS,
     "sku_info": SKU_INFO,
     "categories": CATEGORIES,
@@ -103,12 +114,6 @@ DAU_COLUMNS = [
     "log_type", "ts", "log_hour",
 ]
 
-#: Typed launch rows.
-STARTUP_COLUMNS = [
-    "msg_id", "mid", "uid", "app_id", "area", "os", "channel", "version",
-    "log_type", "ts", "log_date", "log_hour",
-]
-
 #: Typed event rows, partitioned by log_date.
 EVENT_COLUMNS = [
     "msg_id", "mid", "uid", "app_id", "area", "os", "event_id", "page_id",
@@ -164,7 +169,10 @@ ORDER_SCHEMA = T.StructType(
        T.StructField("row_index", _I, True)]
 )
 
-#: Routed and archived logs: one row per message.
-STAMPED_SCHEMA = _struct(
-    ("msg_id", _L), ("received_ms", _L), ("log_date", _S), ("route", _S), ("stamped", _S),
+#: Order lines with what belongs to them: one row per detail_id, partitioned by create_date.
+WIDE_LINE_SCHEMA = _struct(
+    ("detail_id", _L), ("order_id", _L), ("create_date", _S), ("create_hour", _S), ("user_id", _S),
+    ("user_gender", _S), ("user_age", _I), ("province_id", _S), ("province_name", _S),
+    ("sku_id", _L), ("sku_name", _S), ("category1_name", _S), ("category2_name", _S),
+    ("category3_name", _S), ("sku_num", _L), ("order_price", _DEC), ("line_amount", _AMT),
 )

@@ -65,14 +65,13 @@ def read_day(
     return None if table is None else table.where(F.col(partition_col) == day)
 
 
-def write_to_topic(rows: DataFrame, bootstrap_servers: str, topic_col: str = "topic") -> None:
-    """Publish rows as unkeyed JSON messages to the topic named in ``topic_col``.
+def write_to_topic(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Send each row's ``value`` as it is, unkeyed, to the topic named in ``topic``.
 
     Needs the Kafka connector on the classpath.
     """
-    value = F.to_json(F.struct(*[c for c in rows.columns if c != topic_col]))
     (
-        rows.select(F.col(topic_col).alias("topic"), value.alias("value"))
+        messages.select("topic", "value")
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .save()

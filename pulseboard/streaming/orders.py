@@ -31,6 +31,7 @@ from pulseboard.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from pulseboard.sources import read_stream, read_table
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
 from pulseboard.streaming.common import (
+    BATCH_COL,
     job_paths,
     replace_days,
     run_until_done,
@@ -103,29 +104,37 @@ def merge_orders(batch: DataFrame, table_path: str, rejects_path: str, epoch_id:
     return days
 
 
-def with_moves(rows: DataFrame, table_path: str, epoch_id: int) -> DataFrame:
-    """The rows that are later than the stored insert of their id, and for each order
-    that thereby changes its day a row that removes it from the old one.
+def with_moves(
+    rows: DataFrame,
+    table_path: str,
+    epoch_id: int,
+    schema: T.StructType = STORED_SCHEMA,
+    key: str = "id",
+) -> DataFrame:
+    """The rows that come from a later insert than the stored row of their key, and for
+    each that thereby changes its day a row that removes it from the old one.
 
-    Only ids, insert keys and days of the stored orders are read for that.
+    Only keys, insert order and days of the stored rows are read for that, and only
+    those of the given keys are grouped.
     """
     rows = rows.withColumn("removed", F.lit(False))
-    stored = read_partitioned(rows.sparkSession, table_path, STORED_SCHEMA, "create_date")
+    stored = read_partitioned(rows.sparkSession, table_path, schema, "create_date")
     if stored is None:
         return rows
     kept = ~F.coalesce(F.col("removed"), F.lit(False))
     last = (
-        stored.where((F.col("batch_id") != epoch_id) & kept)
-        .groupBy("id")
+        stored.where((F.col(BATCH_COL) != epoch_id) & kept)
+        .join(rows.select(key), key, "left_semi")
+        .groupBy(key)
         .agg(F.max(F.struct(insert_rank().alias("rank"), F.col("create_date").alias("day"))).alias("old"))
     )
     later = F.col("old").isNull() | (insert_rank() > F.col("old.rank"))
-    new = rows.join(last, "id", "left").where(later)
+    new = rows.join(last, key, "left").where(later)
     moved = new.where(F.col("old.day") != F.col("create_date"))
-    others = [c for c in TABLE_COLUMNS if c not in ("id", "create_date", *ORDER_KEYS)]
+    others = [c for c in rows.columns if c not in (key, "create_date", "removed", *ORDER_KEYS)]
     removals = moved.withColumns(
         {
-            **{c: F.lit(None).cast(ORDER_SCHEMA[c].dataType) for c in others},
+            **{c: F.lit(None).cast(schema[c].dataType) for c in others},
             "create_date": F.col("old.day"),
             "removed": F.lit(True),
         }
@@ -138,25 +147,30 @@ def insert_rank():
     return F.struct(*ORDER_KEYS)
 
 
-def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored orders, one row per id.
+def latest_stored(table: DataFrame, key: str) -> DataFrame:
+    """One row per key of a table written with ``with_moves``.
 
     Each day is complete in itself, so a filter on create_date reads that day alone.
     """
-    table = read_partitioned(spark, table_path, STORED_SCHEMA, "create_date")
-    if table is None:
-        return spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
-    rest = [c for c in TABLE_COLUMNS if c not in ("id", "create_date", *ORDER_KEYS)]
+    first = ("create_date", key, *ORDER_KEYS, "removed", BATCH_COL)
+    rest = [c for c in table.columns if c not in first]
     last = F.max(F.struct(*ORDER_KEYS, F.coalesce("removed", F.lit(False)).alias("removed"), *rest))
     return (
-        table.groupBy("create_date", "id")
+        table.groupBy("create_date", key)
         .agg(last.alias("last"))
         .where(~F.col("last.removed"))
-        .select("create_date", "id", "last.*")
-        .select(*ORDER_COLUMNS)
+        .select("create_date", key, "last.*")
     )
 
 
+def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored orders, one row per id; a filter on create_date reads that day alone."""
+    table = read_partitioned(spark, table_path, STORED_SCHEMA, "create_date")
+    if table is None:
+        return spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
+    return latest_stored(table, "id").select(*ORDER_COLUMNS)
+
+
 def start_order_stream(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ import duckdb
 from pulseboard.schemas import RAW_TABLES
 
 #: Columns holding JSON text, compared as JSON values.
-JSON_COLUMNS = {"stamped", "series", "row"}
+JSON_COLUMNS = {"stamped", "series", "row", "value"}
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from pulseboard.plans import activity, dashboard, logs, orders, sales, sessions
+from pulseboard.plans import activity, baskets, dashboard, logs, orders, payments, sales, sessions
 from pulseboard.plans.sql import load_sql
-from pulseboard.streaming import dau, events, ingest, live
+from pulseboard.streaming import dau, events, ingest, live, publish, wide_orders
 from pulseboard.streaming import orders as order_jobs
 
 from tests.compare import assert_same
@@ -54,6 +54,9 @@ REPORTS = {
     "province_sales": orders.province_sales,
     "province_amount_daily": orders.province_amount_daily,
     "new_vs_returning_buyers": orders.new_vs_returning_buyers,
+    "order_payment_lag": payments.order_payment_lag,
+    "payment_reconciliation": payments.payment_reconciliation,
+    "items_bought_together": baskets.items_bought_together,
     "realtime_totals": dashboard.realtime_totals,
     "realtime_hour": dashboard.realtime_hour,
     "hourly_series_map": dashboard.hourly_series_map,
@@ -76,6 +79,8 @@ REPORTS = {
     "log_ingest_stream": ingest.log_ingest_stream,
     "log_archive_replay": ingest.log_archive_replay,
     "order_cdc_stream": order_jobs.order_cdc_stream,
+    "order_wide_stream": wide_orders.order_wide_stream,
+    "topic_publish": publish.topic_publish,
     "order_backfill": order_jobs.order_backfill,
     "live_metrics_stream": live.live_metrics_stream,
 }
