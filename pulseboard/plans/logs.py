@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions import has_user, label
-from pulseboard.operators.asof import latest_at_or_before
 from pulseboard.operators.logs import (
     EVENT,
     STARTUP,
@@ -14,7 +13,6 @@ from pulseboard.operators.logs import (
     decode_startups,
     distinct_messages,
     event_logs,
-    startup_logs,
 )
 from pulseboard.plans.common import logs
 from pulseboard.sources import read_table
@@ -162,32 +160,49 @@ def item_click_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-#: Width of the time buckets the as-of join of events to launches works in.
-ATTRIBUTION_BUCKET_MS = 600_000
+#: Length of the slots of time in which events look for their launch.
+ATTRIBUTION_SLOT_MS = 600_000
 
 
 def event_launch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per day, launch channel and event type, each event attributed to
-    the latest launch of the same device at or before it."""
-    parsed = logs(spark, data_dir).where(F.col("mid").isNotNull())
-    events = distinct_messages(
-        event_logs(parsed).select("msg_id", "mid", "received_ms", "log_date", "event_id")
-    )
-    launches = startup_logs(parsed).select("msg_id", "mid", "received_ms", "channel")
-    attributed = latest_at_or_before(
-        events,
-        launches,
-        key="mid",
-        time_col="received_ms",
-        right_order="msg_id",
-        right_payload=["channel"],
-        bucket_ms=ATTRIBUTION_BUCKET_MS,
-    )
+    the latest launch of the same device at or before it.
+
+    Events of a device are counted per millisecond first. So the rows of a slot of
+    time are bounded, however many logs share a default device id. Each slot finds
+    launches of its own, and events before its first one take the last launch of the
+    slots before it.
+    """
+    messages = (
+        logs(spark, data_dir)
+        .where(F.col("mid").isNotNull() & F.col("log_type").isin(STARTUP, EVENT))
+        .select("msg_id", "mid", "received_ms", "log_date", "log_type", "event_id", "channel")
+        .distinct()
+    )
+    is_launch = F.col("log_type") == STARTUP
+    moments = (
+        messages.groupBy("mid", "received_ms", "log_date", F.when(~is_launch, F.col("event_id")).alias("event_id"))
+        .agg(
+            F.count(F.when(~is_launch, 1)).alias("events"),
+            F.max(F.when(is_launch, F.struct("received_ms", "msg_id", "channel"))).alias("launch"),
+        )
+        .withColumn("slot", F.floor(F.col("received_ms") / ATTRIBUTION_SLOT_MS))
+    )
+    until_now = Window.partitionBy("mid", "slot").orderBy("received_ms").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    slots = (
+        moments.withColumn("own", F.max("launch").over(until_now))
+        .groupBy("mid", "slot", "log_date", "event_id", "own.channel", F.col("own").isNotNull().alias("found"))
+        .agg(F.sum("events").alias("events"), F.max("launch").alias("launch"))
+    )
+    before = Window.partitionBy("mid").orderBy("slot").rangeBetween(Window.unboundedPreceding, -1)
+    attributed = slots.withColumn("earlier", F.max("launch").over(before)).where(F.col("events") > 0)
+    channel = F.when(F.col("found"), F.col("channel")).otherwise(F.col("earlier.channel"))
+    alone = ~F.col("found") & F.col("earlier").isNull()
     return attributed.groupBy(
-        F.col("log_date").alias("day"),
-        label(F.col("match.channel")).alias("channel"),
-        "event_id",
+        F.col("log_date").alias("day"), label(channel).alias("channel"), "event_id"
     ).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("match").isNull(), 1)).alias("unattributed"),
+        F.sum("events").alias("events"),
+        F.sum(F.when(alone, F.col("events")).otherwise(0)).alias("unattributed"),
     )

@@ -117,6 +117,16 @@ def sale_detail_build(
     return in_range(built).select(*SALE_DETAIL_COLUMNS)
 
 
+def _detail(spark: SparkSession, data_dir: str, table_path: str | None) -> DataFrame:
+    """The stored sale detail, or without a table the rows computed from the raw tables."""
+    if table_path is None:
+        return sale_detail(spark, data_dir)
+    stored = read_partitioned(spark, table_path, SALE_DETAIL_SCHEMA, "dt")
+    if stored is None:
+        raise ValueError(f"no sale detail table at {table_path}")
+    return stored.select(*SALE_DETAIL_COLUMNS)
+
+
 def _search_day(detail: DataFrame, report_date: str | None) -> str:
     if report_date:
         return report_date
@@ -141,10 +151,18 @@ def search_rows(detail: DataFrame, day: str, keyword: str | None) -> DataFrame:
 
 
 def sale_detail_search(
-    spark: SparkSession, data_dir: str, report_date: str | None = None, keyword: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    report_date: str | None = None,
+    keyword: str = "",
+    table_path: str | None = None,
 ) -> DataFrame:
-    """A day's sale detail rows whose SKU name contains every word of the keyword."""
-    detail = sale_detail(spark, data_dir)
+    """A day's sale detail rows whose SKU name contains every word of the keyword.
+
+    With the ``table_path`` that ``sale_detail_build`` wrote, only that day is read;
+    without one the rows are computed from the raw tables.
+    """
+    detail = _detail(spark, data_dir, table_path)
     return search_rows(detail, _search_day(detail, report_date), keyword)
 
 
@@ -164,6 +182,7 @@ def sale_detail_page(
     keyword: str = "",
     offset: int = 0,
     page_size: int = 10,
+    table_path: str | None = None,
 ) -> DataFrame:
     """One page of search hits ordered by (user_id, sku_id), with the hit count.
 
@@ -174,7 +193,7 @@ def sale_detail_page(
         raise ValueError(f"page size must be one of {PAGE_SIZES}")
     if offset < 0:
         raise ValueError("offset must be >= 0")
-    hits = sale_detail_search(spark, data_dir, report_date, keyword)
+    hits = sale_detail_search(spark, data_dir, report_date, keyword, table_path)
     return page_of(hits, offset, page_size)
 
 
@@ -191,10 +210,14 @@ GENDER_NAMES = [("M", "男"), ("F", "女")]
 
 
 def sale_gender_ratio(
-    spark: SparkSession, data_dir: str, report_date: str | None = None, keyword: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    report_date: str | None = None,
+    keyword: str = "",
+    table_path: str | None = None,
 ) -> DataFrame:
     """Share of search hits by buyer gender (NULL for unknown)."""
-    return gender_shares(sale_detail_search(spark, data_dir, report_date, keyword))
+    return gender_shares(sale_detail_search(spark, data_dir, report_date, keyword, table_path))
 
 
 def gender_shares(hits: DataFrame) -> DataFrame:
@@ -217,10 +240,14 @@ AGE_BANDS = [
 
 
 def sale_age_ratio(
-    spark: SparkSession, data_dir: str, report_date: str | None = None, keyword: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    report_date: str | None = None,
+    keyword: str = "",
+    table_path: str | None = None,
 ) -> DataFrame:
     """Share of search hits by buyer age band; always three rows."""
-    return age_shares(sale_detail_search(spark, data_dir, report_date, keyword))
+    return age_shares(sale_detail_search(spark, data_dir, report_date, keyword, table_path))
 
 
 def age_shares(hits: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from pulseboard.plans import activity, dashboard, orders, serving
+from pulseboard.plans import activity, dashboard, orders, sales, serving
 from pulseboard.streaming import dau
 from pulseboard.streaming import orders as order_jobs
 
@@ -23,7 +23,7 @@ def tables(spark, data_root, tmp_path_factory):
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 @pytest.mark.parametrize("day", ["2026-03-05", "2026-03-14"])
@@ -50,3 +50,16 @@ def test_served_day_reads_only_its_partition(spark, tables):
         serving.dau_total(spark, dau_table, "2026-03-05").explain("formatted")
     scan = out.getvalue()
     assert "PartitionFilters" in scan and "2026-03-05" in scan.split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_search_of_the_stored_detail_equals_the_raw_one_and_reads_one_day(spark, data_root, tmp_path):
+    data_dir, table = f"{data_root}/sf0.001", str(tmp_path / "detail")
+    sales.sale_detail_build(spark, data_dir, table_path=table)
+    reports = (sales.sale_detail_search, sales.sale_detail_page, sales.sale_gender_ratio, sales.sale_age_ratio)
+    for report in reports:
+        for day in (None, "2026-03-05"):
+            assert rows(report(spark, data_dir, day, table_path=table)) == rows(report(spark, data_dir, day))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        sales.sale_detail_search(spark, data_dir, "2026-03-05", table_path=table).explain("formatted")
+    assert "2026-03-05" in out.getvalue().split("PartitionFilters")[1].split("\n")[0]
