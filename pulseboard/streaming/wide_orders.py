@@ -88,12 +88,14 @@ def store_matches(
     spark: SparkSession, data_dir: str, matches: DataFrame, table_path: str, epoch_id: int
 ) -> None:
     """Merge a batch of matched lines into the table."""
-    latest = latest_by_key(matches, "detail_id", ORDER_KEYS, [*LINE_FIELDS, *ORDER_FIELDS])
+    # Kept, since the merge reads them several times and the state must be joined only once.
+    latest = latest_by_key(matches, "detail_id", ORDER_KEYS, [*LINE_FIELDS, *ORDER_FIELDS]).persist()
     rows = with_names(spark, data_dir, latest)
     write_batch(
         with_moves(rows, table_path, epoch_id, STORED_SCHEMA, "detail_id"),
         table_path, "create_date", epoch_id,
     )
+    latest.unpersist()
 
 
 def read_wide_lines(spark: SparkSession, table_path: str) -> DataFrame:
