@@ -56,15 +56,6 @@ def read_partitioned(
         raise
 
 
-def read_day(
-    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, day: str
-) -> DataFrame | None:
-    """One day of a day-partitioned table; only that day's folder is listed
-    and read (partition pruning)."""
-    table = read_partitioned(spark, path, schema, partition_col)
-    return None if table is None else table.where(F.col(partition_col) == day)
-
-
 def write_to_topic(messages: DataFrame, bootstrap_servers: str) -> None:
     """Send each row's ``value`` as it is, unkeyed, to the topic named in ``topic``.
 

@@ -159,8 +159,8 @@ def append_improvements(
     and readers take, per key, the row with the smallest (or largest)
     ``rank()`` struct. A row of this batch is written when its key is new in
     ``days`` or it beats the best stored row of earlier batches; the stored
-    side reads only the key and rank columns of those days. Per batch the
-    cost follows the batch, not the table, and a replayed batch rewrites its
+    side reads only the key and rank columns of those days. So a batch costs
+    what it brings and what its days hold, and a replayed batch rewrites its
     own partitions.
     """
     stored = read_partitioned(rows.sparkSession, path, schema, day_col)
