@@ -6,19 +6,23 @@ Krichevsky-Trofimov estimate from its own counts, and the tree mixes the estimat
 of all depths by how well each has explained the training texts. Scores are
 log10-probabilities of whole texts, which give the code length per byte.
 
-The tree holds the contexts with at least a fixed share of all training bytes,
-which bounds its size whatever the corpus; the rest of a context's bytes are
-pooled in one further child. Counts are taken over all training texts.
+The tree holds every context of the training texts and so grows with them. It is
+never in one place: the subtrees below the two nearest bytes are weighed in tasks
+of their own, and the driver only joins their roots. Texts are kept in chunks, which
+get the scores of the contexts that occur in them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +32,15 @@ from pulseboard.session import checkpoint_dir
 #: Ends each text and stands before its first byte: a byte that no text holds.
 EDGE = 0xFF
 
-#: Distinct contexts with their next byte that a task holds before it passes them on.
-MOST_HELD = 2_000_000
+#: Depth of the contexts whose subtrees are weighed apart from one another. There are
+#: at most 65,536 of them, and only the tree above them is put together on the driver.
+ROOT = 2
+
+#: Groups that the subtrees are dealt into.
+SHARDS = 256
+
+#: Text whose contexts are looked up together, and text handled at once.
+CHUNK_BYTES, PART_BYTES = 16 << 20, 2 << 20
 
 
 def text_bytes(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,201 +65,286 @@ def coded(raw: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     return np.flatnonzero(own)
 
 
-def count_contexts(texts: DataFrame, depth: int) -> DataFrame:
-    """How often each byte follows each context: ``code`` has the byte in its lowest
-    eight bits and above it the bytes before, the nearest lowest."""
+def context_codes(raw: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
+    """The bytes before each position, the nearest highest, and in the lowest eight
+    bits the byte itself. In this order the contexts of a subtree stand together."""
+    code = np.zeros(max(len(raw) - depth, 0), np.int64)
+    for k in [*range(1, depth + 1), 0]:
+        code <<= 8
+        code |= raw[depth - k : len(raw) - k]
+    return code[at - depth]
 
-    def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        codes, at = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
-        return codes, counts
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sums of their counts."""
+    every, n = np.concatenate(codes), np.concatenate(counts)
+    order = np.argsort(every)
+    every = every[order]
+    begin = np.flatnonzero(np.diff(every, prepend=-1))
+    return every[begin], np.add.reduceat(n[order], begin) if len(begin) else n
 
-        def passed_on() -> pa.RecordBatch:
-            codes, counts = held.pop()
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
-        for _, part in text_slices(batches):
-            raw, starts = text_bytes(part, depth)
-            at = coded(raw, starts, depth)
-            code = np.zeros(len(at), np.int64)
-            for k in range(depth, -1, -1):
-                code = code << 8 | raw[at - k]
-            held = [merged([*held, np.unique(code, return_counts=True)])]
-            if len(held[0][0]) > MOST_HELD:
-                yield passed_on()
-        if held:
-            yield passed_on()
+def packed(values: np.ndarray) -> bytes:
+    """Numbers in few bytes: all first bytes, then all second ones, compressed."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return pa.Codec("zstd").compress(planes, asbytes=True)
 
-    counts = texts.select("doc_id", "text").mapInArrow(run, "code long, n long")
-    return counts.groupBy("code").agg(F.sum("n").alias("n"))
 
+def unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    raw = pa.Codec("zstd").decompress(data, count * width)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, count).T).view(kind)[:, 0]
 
-@dataclass(frozen=True)
-class Tree:
-    """Contexts by depth; rows of ``log10`` are numbered through all depths."""
 
-    depth: int
-    children: list[np.ndarray]  # by depth: context x byte before it -> row, or -1
-    log10: np.ndarray  # row x next byte
+def log_factorials(n: np.ndarray, half: int) -> np.ndarray:
+    """ln n!, or with ``half`` ln Gamma(n + 1/2) - ln Gamma(1/2); large n by Stirling's series."""
+    found = SMALL[half][np.minimum(n, len(SMALL[half]) - 1)]
+    far = np.flatnonzero(n >= len(SMALL[half]))
+    x = n[far] + (0.5 if half else 1.0)
+    found[far] = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x)
+    found[far] -= 0.5 * np.log(np.pi) * half
+    return found
 
 
-def kt(both: np.ndarray, log_gamma: np.ndarray) -> np.ndarray:
-    """Log-probability that the estimator gives a string of these counts of 0 and 1.
+SMALL = [np.append(0, np.cumsum(np.log(np.arange(1, 4096) - shift))) for shift in (0.0, 0.5)]
 
-    ``log_gamma`` has ln Gamma(n + 1/2) - ln Gamma(1/2) and ln n! by n; larger
-    counts use Stirling's series.
-    """
 
-    def half(n: np.ndarray) -> np.ndarray:
-        x = np.maximum(n, 1) + 0.5
-        far = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 0.5 * np.log(np.pi)
-        return np.where(n < log_gamma.shape[1], log_gamma[0, np.minimum(n, log_gamma.shape[1] - 1)], far)
+@dataclass
+class Level:
+    """The contexts of one depth with their next bytes, in order."""
+
+    codes: np.ndarray
+    counts: np.ndarray
+    parent: np.ndarray | None = None  # row of the next lower depth
 
-    def whole(n: np.ndarray) -> np.ndarray:
-        x = np.maximum(n, 1) + 1.0
-        far = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x)
-        return np.where(n < log_gamma.shape[1], log_gamma[1, np.minimum(n, log_gamma.shape[1] - 1)], far)
 
-    zeros, ones = both[..., 0], both[..., 1]
-    return half(zeros) + half(ones) - whole(zeros + ones)
+def levels_of(codes: np.ndarray, counts: np.ndarray, depth: int, least: int) -> list[Level]:
+    """Counts at the depths from ``least`` to ``depth``, from those at the last."""
+    levels = [Level(codes, counts)]
+    for _ in range(depth - least):
+        last = levels[0]
+        shorter, last.parent = np.unique(last.codes >> 16 << 8 | last.codes & 0xFF, return_inverse=True)
+        sums = np.bincount(last.parent, last.counts, len(shorter)).astype(np.int64)
+        levels.insert(0, Level(shorter, sums))
+    return levels
 
 
-def decisions(counts: np.ndarray) -> np.ndarray:
-    """Counts of a byte's 255 decisions, from counts of next bytes: context x node x bit.
+class Decision:
+    """One of a byte's eight decisions, the highest bit first, in all contexts of some depths.
 
-    Node 1 decides the highest bit; node m leads to 2m and 2m + 1.
+    A node is a context with the bits decided before.
     """
-    nodes = np.zeros((len(counts), 512), np.int64)
-    nodes[:, 256:] = counts
-    for m in range(255, 0, -1):
-        nodes[:, m] = nodes[:, 2 * m] + nodes[:, 2 * m + 1]
-    return nodes[:, 2:].reshape(len(counts), 255, 2)
 
+    def __init__(self, levels: list[Level], bit: int) -> None:
+        self.begin, self.node, self.total, self.ones, self.parent = [], [], [], [], []
+        for level in levels:
+            new = np.diff(level.codes >> (8 - bit), prepend=-1) != 0
+            begin = np.flatnonzero(new)
+            if level.parent is not None:
+                self.parent.append(self.node[-1][level.parent[begin]])
+            self.begin.append(begin)
+            self.node.append(np.cumsum(new) - 1)
+            self.total.append(np.add.reduceat(level.counts, begin))
+            self.ones.append(np.add.reduceat(level.counts * (level.codes >> (7 - bit) & 1), begin))
+
+    def weigh(self, below: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Log-probability that the mixture gives the training texts at the lowest depth,
+        and at each depth the share in it of the contexts' own estimates.
+
+        ``below`` has the log-probabilities at the last depth, if that has deeper ones.
+        """
+        shares: list[np.ndarray] = []
+        for d in range(len(self.total) - 1, -1, -1):
+            total, ones = self.total[d], self.ones[d]
+            if d == len(self.total) - 1 and below is not None:
+                shares.append(np.empty(0))
+                continue
+            own = log_factorials(ones, 1) + log_factorials(total - ones, 1) - log_factorials(total, 0)
+            if d == len(self.total) - 1:
+                below = own
+                shares.append(np.ones(len(own)))
+                continue
+            deeper = np.bincount(self.parent[d], below, len(own))
+            below = np.logaddexp(own, deeper) - np.log(2)
+            shares.append(np.exp(own - np.log(2) - below))
+        return below, shares[::-1]
+
+    def mix(self, shares: list[np.ndarray], above: np.ndarray) -> np.ndarray:
+        """Carry the mixture down: the chance of a one so far and the weight that is left,
+        for each node of the last depth."""
+        for d, share in enumerate(shares):
+            if d:
+                above = above[:, self.parent[d - 1]]
+            if not len(share):
+                break
+            chance, left = above
+            estimate = (self.ones[d] + 0.5) / (self.total[d] + 1)
+            above = np.stack([chance + left * share * estimate, left * (1 - share)])
+        return above
+
+
+def weigh_root(codes: np.ndarray, counts: np.ndarray, depth: int) -> tuple[Level, np.ndarray]:
+    """The subtrees' root contexts, and for each of their rows the eight log-probabilities."""
+    levels = levels_of(codes, counts, depth, min(ROOT, depth))
+    whole = np.empty((len(levels[0].codes), 8))
+    for bit in range(8):
+        decision = Decision(levels, bit)
+        whole[:, bit] = decision.weigh()[0][decision.node[0]]
+    return levels[0], whole
+
+
+def mix_top(codes: np.ndarray, counts: np.ndarray, whole: np.ndarray, depth: int) -> np.ndarray:
+    """What the tree above the roots hands down to each of their rows: 8 x 2 x rows."""
+    levels = levels_of(codes, counts, min(ROOT, depth), 0)
+    above = np.empty((8, 2, len(codes)))
+    for bit in range(8):
+        decision = Decision(levels, bit)
+        start = np.tile([[0.0], [1.0]], len(decision.total[0]))
+        if len(levels) > 1:
+            _, shares = decision.weigh(whole[decision.begin[-1], bit])
+            start = decision.mix(shares, start)
+        above[bit] = start[:, decision.node[-1]]
+    return above
+
+
+def code_scores(
+    codes: np.ndarray, counts: np.ndarray, depth: int, root_codes: np.ndarray, above: np.ndarray
+) -> np.ndarray:
+    """Log10-probability of each code's byte after its context."""
+    levels = levels_of(codes, counts, depth, min(ROOT, depth))
+    above = above[:, :, np.searchsorted(root_codes, levels[0].codes)]
+    score = np.zeros(len(codes))
+    for bit in range(8):
+        decision = Decision(levels, bit)
+        one = decision.mix(decision.weigh()[1], above[bit][:, decision.begin[0]])[0][decision.node[-1]]
+        score += np.log10(np.where(codes >> (7 - bit) & 1, one, 1 - one))
+    return score
+
+
+def in_chunks(texts: DataFrame) -> DataFrame:
+    """Runs of rows as single compressed values: ``chunk`` and ``rows``."""
 
-def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
-    """Mix the estimates of all depths.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        held: list[pa.RecordBatch] = []
+        size = count = 0
+
+        def chunk() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression="zstd")
+            with pa.ipc.new_stream(sink, held[0].schema, options=options) as stream:
+                for rows in held:
+                    stream.write_batch(rows)
+            values = [pa.array([first + count]), pa.array([sink.getvalue().to_pybytes()])]
+            return pa.RecordBatch.from_arrays(values, ["chunk", "rows"])
+
+        for rows, part in text_slices(batches, most_bytes=PART_BYTES):
+            held.append(rows)
+            size += pc.sum(pc.binary_length(part)).as_py()
+            if size >= CHUNK_BYTES:
+                yield chunk()
+                held, size, count = [], 0, count + 1
+        if held:
+            yield chunk()
 
-    ``levels`` has for each depth the sorted contexts (as codes) and their counts of
-    next bytes; every context's parent must be there.
-    """
-    small = np.arange(4096)
-    table = np.zeros((2, len(small)))
-    table[0, 1:] = np.cumsum(np.log(small[1:] - 0.5))
-    table[1, 1:] = np.cumsum(np.log(small[1:]))
-    depth = len(levels) - 1
-    parents = [
-        np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1))
-        for d in range(1, depth + 1)
-    ]
-    own_share: list[np.ndarray] = [np.empty(0)] * (depth + 1)
-    rests: list[np.ndarray] = [np.empty(0)] * (depth + 1)
-    below = np.empty(0)
-    for d in range(depth, -1, -1):  # how well each context's own estimate has done
-        counts = levels[d][1]
-        rest = counts.copy()
-        deeper = np.zeros((len(counts), 255))
-        if d < depth:
-            np.subtract.at(rest, parents[d], levels[d + 1][1])
-            np.add.at(deeper, parents[d], below)
-        own_share[d] = np.ones((len(counts), 255), np.float32)
-        for part in parts_of(len(counts)):
-            own, pooled = (kt(decisions(x[part]), table) for x in (counts, rest))
-            if d == depth:
-                deeper[part] = own
-            else:
-                whole = np.logaddexp(own, deeper[part] + pooled) - np.log(2)
-                own_share[d][part] = np.exp(own - np.log(2) - whole)
-                deeper[part] = whole
-        rests[d], below = rest, deeper
-
-    first_row = np.cumsum([0, *[len(codes) for codes, _ in levels]])
-    log10 = np.empty((first_row[-1], 256), np.float32)
-    children = []
-    mixed, left = np.zeros((1, 255)), np.ones((1, 255))
-    for d, (codes, counts) in enumerate(levels):  # the mixture on the way down
-        if d:
-            mixed, left = mixed[parents[d - 1]], left[parents[d - 1]]
-        for part in parts_of(len(codes)):
-            mixed[part] += left[part] * own_share[d][part] * chance_of_one(decisions(counts[part]))
-            left[part] *= 1 - own_share[d][part]
-            final = mixed[part] + left[part] * chance_of_one(decisions(rests[d][part]))
-            bits = np.log10(np.stack([1 - final, final], axis=2)).reshape(len(final), 510)
-            path = np.zeros((len(final), 512))
-            for m in range(2, 512):
-                path[:, m] = path[:, m // 2] + bits[:, m - 2]
-            log10[first_row[d] : first_row[d + 1]][part] = path[:, 256:]
-        if d < depth:
-            to = np.full((len(codes), 256), -1, np.int32)
-            next_codes = levels[d + 1][0]
-            to[parents[d], next_codes >> 8 * d] = first_row[d + 1] + np.arange(len(next_codes))
-            children.append(to)
-    return Tree(depth, children, log10)
-
-
-def parts_of(count: int, size: int = 512) -> list[slice]:
-    """Slices of so many contexts at a time, to keep the arrays between steps small."""
-    return [slice(at, at + size) for at in range(0, count, size)]
-
-
-def chance_of_one(both: np.ndarray) -> np.ndarray:
-    return (both[..., 1] + 0.5) / (both.sum(axis=2) + 1)
-
-
-def fit_tree(texts: DataFrame, depth: int, least_share: float) -> Tree:
-    """Learn a tree from the texts, over all of which contexts are counted.
-
-    The driver gets the next bytes of at most ``1 / least_share`` contexts a depth.
-    """
-    checkpoint_dir(texts.sparkSession)
-    counts = count_contexts(texts, depth).checkpoint()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    levels = []
-    for d in range(depth + 1):
-        code = F.col("code").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1))
-        follows = counts.groupBy(code.alias("code")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("code", 8)
-        often = (
-            follows.groupBy(context.alias("context"))
-            .agg(F.sum("n").alias("all"))
-            .where((F.col("all") >= least_share * total) | (F.col("context") == 0 if d == 0 else F.lit(False)))
-        )
-        found = (
-            follows.withColumn("context", context)
-            .join(often.select("context"), "context", "left_semi")
-            .select("code", "n")
-            .toArrow()
-        )
-        codes = found.column("code").to_numpy()
-        contexts, row = np.unique(codes >> 8, return_inverse=True)
-        if d == 0 and not len(contexts):
-            contexts = np.zeros(1, np.int64)
-        table = np.zeros((len(contexts), 256), np.int64)
-        table[row, codes & 0xFF] = found.column("n").to_numpy()
-        if not len(contexts):
-            break
-        levels.append((contexts, table))
-    return weigh(levels)
-
-
-def tree_scores(tree: Tree, texts: pa.Array) -> np.ndarray:
+    return texts.mapInArrow(run, "chunk long, rows binary")
+
+
+def rows_of(chunk: pa.Scalar) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    return text_slices(iter(pa.ipc.open_stream(chunk.as_buffer())), most_bytes=PART_BYTES)
+
+
+def count_contexts(chunks: DataFrame, depth: int) -> DataFrame:
+    """The distinct codes of each chunk by shard, with how often training texts have them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, data in zip(*batch.columns, strict=True):
+                found, counts = [], []
+                for rows, part in rows_of(data):
+                    raw, starts = text_bytes(part, depth)
+                    taught = rows.column("training").to_numpy(zero_copy_only=False)
+                    code = context_codes(raw, coded(raw, starts, depth), depth) << 1
+                    code |= np.repeat(taught, np.diff(starts) - depth)
+                    code, n = np.unique(code, return_counts=True)
+                    found.append(code >> 1)
+                    counts.append(n * (code & 1))
+                codes, n = merged(found, counts)
+                root = codes >> 8 * (depth + 1 - min(ROOT, depth))
+                shard = (root * 40503 & 0xFFFF) * SHARDS >> 16
+                order = np.argsort(shard, kind="stable")
+                ends = np.cumsum(np.bincount(shard, minlength=SHARDS))
+                parts = [(k, order[a:b]) for k, (a, b) in enumerate(pairwise([0, *ends])) if b > a]
+                columns = {
+                    "shard": pa.array([k for k, _ in parts], pa.int32()),
+                    "chunk": pa.array([chunk.as_py()] * len(parts), pa.int64()),
+                    "size": pa.array([len(at) for _, at in parts], pa.int64()),
+                    "codes": pa.array([packed(np.diff(codes[at], prepend=0)) for _, at in parts]),
+                    "counts": pa.array([packed(n[at]) for _, at in parts]),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return chunks.mapInArrow(run, "shard int, chunk long, size long, codes binary, counts binary")
+
+
+def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
+    """The rows of each shard, which follow one another, and its distinct codes with counts."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, group in groupby(rows, key=itemgetter("shard")):
+        held, waiting, size = [], [], 0
+        whole = np.empty(0, np.int64), np.empty(0, np.int64)
+        for row in group:
+            held.append(row)
+            waiting.append((codes_in(row), unpacked(row["counts"], row["size"], np.int64)))
+            size += row["size"]
+            if size > max(len(whole[0]), 1 << 20):  # each merge at least as large as what is there
+                whole = merged(*map(list, zip(whole, *waiting, strict=True)))
+                waiting, size = [], 0
+        yield held, *merged(*map(list, zip(whole, *waiting, strict=True)))
+
+
+def codes_in(row: dict) -> np.ndarray:
+    return np.cumsum(unpacked(row["codes"], row["size"], np.int64))
+
+
+def score_contexts(chunks: DataFrame, depth: int) -> DataFrame:
+    """Log10-probability of every byte after its context: for each chunk, its codes and
+    their ``scores`` in some rows."""
+    # Checkpointed partitions keep their rows in order, so that shards stay together.
+    found = count_contexts(chunks, depth).repartition("shard").sortWithinPartitions("shard").checkpoint()
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, codes, counts in by_shard(batches):
+            root, whole = weigh_root(codes, counts, depth)
+            values = [pa.array([x.tobytes()]) for x in (root.codes, root.counts, whole)]
+            yield pa.RecordBatch.from_arrays(values, ["codes", "counts", "whole"])
+
+    roots = found.mapInArrow(weigh, "codes binary, counts binary, whole binary").toArrow()
+    codes, counts, whole = (
+        np.frombuffer(b"".join(roots.column(name).to_pylist()), kind)
+        for name, kind in (("codes", np.int64), ("counts", np.int64), ("whole", np.float64))
+    )
+    order = np.argsort(codes)
+    root_codes = codes[order]
+    above = mix_top(root_codes, counts[order], whole.reshape(-1, 8)[order], depth)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, codes, counts in by_shard(batches):
+            scores = code_scores(codes, counts, depth, root_codes, above).astype(np.float32)
+            for row in rows:
+                own = packed(scores[np.searchsorted(codes, codes_in(row))])
+                values = [pa.array([x]) for x in (row["chunk"], row["size"], row["codes"], own)]
+                yield pa.RecordBatch.from_arrays(values, ["chunk", "size", "codes", "scores"])
+
+    return found.mapInArrow(score, "chunk long, size long, codes binary, scores binary")
+
+
+def text_scores(part: pa.Array, depth: int, codes: pa.Array, scores: np.ndarray) -> np.ndarray:
     """Log10-probability of each text, its end included."""
-    raw, starts = text_bytes(texts, max(tree.depth, 1))
-    at = coded(raw, starts, max(tree.depth, 1))
-    row = np.zeros(len(at), np.int32)
-    first = 0
-    active = np.arange(len(at))
-    for d, children in enumerate(tree.children):
-        to = children[row[active] - first, raw[at[active] - d - 1]]
-        deeper = to >= 0
-        active = active[deeper]
-        row[active] = to[deeper]
-        first += len(children)
-    each = tree.log10[row, raw[at]].astype(np.float64)
-    sizes = np.diff(starts) - max(tree.depth, 1)
-    return np.add.reduceat(each, np.cumsum(sizes) - sizes)
+    raw, starts = text_bytes(part, depth)
+    code = context_codes(raw, coded(raw, starts, depth), depth)
+    each = scores[pc.index_in(pa.array(code), codes).to_numpy()].astype(np.float64)
+    return np.add.reduceat(each, starts[:-1] - depth * np.arange(len(part)))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -270,7 +366,6 @@ def score_documents(
     docs: DataFrame,
     training: Column,
     depth: int = 5,
-    least_share: float = 2.0**-16,
     frequent_share: float = 2.0**-20,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -295,7 +390,9 @@ def score_documents(
         F.coalesce(training, F.lit(False)).alias("training"),
     ).withColumn("text_hash", F.hash("text"))
     taught = texts.where("training")
-    tree = fit_tree(taught, depth, least_share)
+    checkpoint_dir(docs.sparkSession)
+    chunks = in_chunks(texts.select("doc_id", "text", "text_hash", "training")).checkpoint()
+    contexts = score_contexts(chunks, depth)
 
     counts = count_words(taught).checkpoint()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
@@ -306,8 +403,12 @@ def score_documents(
     known = frequent.column("word").combine_chunks().cast(pa.large_string())
     weight = np.log10((np.append(frequent.column("n").to_numpy(), ends) + 0.5) / every)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, part in text_slices(batches):
+    def run(chunk: pa.Table, found_in: pa.Table) -> pa.Table:
+        rows_in = found_in.to_pylist()
+        codes = pa.array(np.concatenate([codes_in(row) for row in rows_in]))
+        scores = np.concatenate([unpacked(row["scores"], row["size"], np.float32) for row in rows_in])
+        done = []
+        for rows, part in rows_of(chunk.column("rows")[0]):
             found, starts = split_words(part, lower=True)
             at = pc.fill_null(pc.index_in(found, known), -1).to_numpy()
             sums = np.append(0, np.cumsum(np.where(at >= 0, weight[at], 0.0)))[starts]
@@ -316,12 +417,13 @@ def score_documents(
                 "doc_id": rows.column(0),
                 "text_hash": rows.column(2),
                 "n_bytes": pc.binary_length(part).cast(pa.int64()),
-                "score": pa.array(tree_scores(tree, part)),
+                "score": pa.array(text_scores(part, depth, codes, scores)),
                 "n_tokens": pa.array(np.diff(starts) + 1),
                 "n_frequent": pa.array(np.diff(seen) + (ends > 0)),
                 "frequent_score": pa.array(np.diff(sums) + weight[-1]),
             }
-            yield pa.RecordBatch.from_pydict(columns)
+            done.append(pa.RecordBatch.from_pydict(columns))
+        return pa.Table.from_batches(done)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in text_slices(batches):
@@ -342,7 +444,7 @@ def score_documents(
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     key = texts.select("doc_id", "text", "text_hash")
-    scored = key.mapInArrow(
+    scored = chunks.groupBy("chunk").cogroup(contexts.groupBy("chunk")).applyInArrow(
         run,
         f"doc_id {kind}, text_hash int, n_bytes long, score double, n_tokens long, "
         "n_frequent long, frequent_score double",

@@ -4,22 +4,32 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pulseboard.llm.context_tree import fit_tree, score_documents, tree_scores
+from pulseboard.llm.context_tree import (
+    code_scores,
+    context_codes,
+    merged,
+    mix_top,
+    score_documents,
+    weigh_root,
+)
 from pulseboard.llm.queries import document_scores
 
 
 def test_weights_equal_a_recursive_tree(make_docs):
     """With every context kept, the chance of each bit is the tree's own definition."""
     texts, depth = ["abba", "abab ab", "b"], 2
-    tree = fit_tree(make_docs(list(enumerate(texts))), depth, 0.0)
+    asked = ["ab", "ba", "abba", ""]
+    docs = make_docs(list(enumerate(texts + asked)))
+    found = {r.doc_id: r.score for r in score_documents(docs, F.col("doc_id") < 3, depth).collect()}
     seen: dict = {}
     for text in texts:
         data = b"\xff" * depth + text.encode() + b"\xff"
@@ -50,18 +60,34 @@ def test_weights_equal_a_recursive_tree(make_docs):
         whole = full[len(full) - len(context) - 1 :]
         return share * own + (1 - share) * chance(whole, node, value)
 
-    for text in ("ab", "ba", "abba", ""):
+    for number, text in enumerate(asked, 3):
         data, total = b"\xff" * depth + text.encode() + b"\xff", 0.0
         for p in range(depth, len(data)):
             full = data[:p]
             for bit in range(8):
                 total += math.log10(chance(b"", (data[p] >> (8 - bit), bit), data[p] >> (7 - bit) & 1))
-        assert tree_scores(tree, pa.array([text], pa.large_string()))[0] == pytest.approx(total, rel=1e-4)
-
-
-def test_chances_of_a_byte_add_up_to_one(make_docs):
-    tree = fit_tree(make_docs([(1, "some words " * 50)]), 3, 0.01)
-    assert np.allclose((10.0 ** tree.log10.astype(float)).sum(axis=1), 1, atol=1e-4)
+        assert found[number] == pytest.approx(total, rel=1e-4)
+
+
+def test_chances_of_a_byte_add_up_to_one():
+    depth, raw = 3, np.frombuffer(b"\xff" * 3 + b"some words " * 50, np.uint8)
+    seen = context_codes(raw, np.arange(depth, len(raw)), depth)
+    every = (np.unique(seen >> 8)[:, None] << 8 | np.arange(256)).ravel()
+    codes, counts = merged([seen, every], [np.ones_like(seen), np.zeros_like(every)])
+    root, whole = weigh_root(codes, counts, depth)
+    above = mix_top(root.codes, root.counts, whole, depth)
+    scores = code_scores(codes, counts, depth, root.codes, above)
+    assert np.allclose((10.0**scores).reshape(-1, 256).sum(axis=1), 1, atol=1e-4)
+
+
+def test_rare_contexts_count_however_large_the_corpus(make_docs):
+    """Words taught three times are known, also among a million other bytes."""
+    rng = random.Random(5)
+    rare, other = (" ".join("".join(rng.choices(ascii_lowercase, k=12)) for _ in range(60)) for _ in range(2))
+    rows = [(n, "common text " * 1000) for n in range(90)] + [(100 + n, rare) for n in range(3)]
+    docs = make_docs([*rows, (200, rare), (201, other)])
+    found = {r.doc_id: r.bits_per_byte for r in score_documents(docs, F.col("doc_id") < 200).collect()}
+    assert found[200] < 0.5 * found[201]
 
 
 def test_word_model_equals_a_plain_count(make_docs, odd_rows):
