@@ -365,7 +365,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 def score_documents(
     docs: DataFrame,
     training: Column,
-    depth: int = 5,
+    depth: int = 6,
     frequent_share: float = 2.0**-20,
     id_col: str = "doc_id",
     text_col: str = "text",
