@@ -33,10 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document, with the smallest id, of each group of near copies."""
+    return simhash.one_of_near_duplicates(docs)
 
 
 def drop_leaked_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulseboard.llm.batches import split_words, spread, text_slices
 from pulseboard.operators.graph import connected_components
@@ -69,19 +70,23 @@ def fingerprints(
     seed: int = 42,
     id_col: str = "doc_id",
     text_col: str = "text",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long with the 64 bits) of every row."""
+    """``doc_id``, the columns named in ``keep``, and ``fingerprint`` (a long with the
+    64 bits) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             found = text_fingerprints(texts, shingle, seed).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(found)], ["doc_id", "fingerprint"]
+                [rows.column(0), pa.array(found)], ["row", "fingerprint"]
             )
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    texts = docs.select(
+        F.struct(F.col(id_col).alias("doc_id"), *keep).alias("row"), F.col(text_col).alias("text")
+    )
+    result = T.StructType([texts.schema["row"], T.StructField("fingerprint", T.LongType())])
+    return texts.mapInArrow(run, result).select("row.*", "fingerprint")
 
 
 @dataclass(frozen=True)
@@ -218,6 +223,20 @@ def near_pairs(distinct: DataFrame, search: list[Partition], most: int) -> DataF
     )
 
 
+def link_fingerprints(marked: DataFrame, most_bits: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its smallest id (``first_id``) and the ``root``
+    of its group, a fingerprint that only this group has."""
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    count, both = bit_statistics(distinct.select("fingerprint"))
+    pairs = near_pairs(distinct, plan_search(count, both, most_bits), most_bits)
+    linked = connected_components(pairs).select(
+        F.col("node").alias("fingerprint"), F.col("component").alias("root")
+    )
+    return distinct.join(linked, "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle: int = 3,
@@ -240,15 +259,36 @@ def near_duplicates(
     """
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle, seed, id_col, text_col).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    count, both = bit_statistics(distinct.select("fingerprint"))
-    pairs = near_pairs(distinct, plan_search(count, both, most_bits), most_bits)
-    linked = connected_components(pairs).select(
-        F.col("node").alias("fingerprint"), F.col("component").alias("root")
-    )
-    rooted = distinct.join(linked, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+    rooted = link_fingerprints(marked, most_bits)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_near_duplicates(
+    docs: DataFrame,
+    shingle: int = 3,
+    most_bits: int = 3,
+    seed: int = 42,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One whole row of each group of near copies: one with the group's smallest id.
+
+    Repeated rows leave one, texts that share an id are told apart, and a null id
+    stays only in a group that has no other.
+    """
+    checkpoint_dir(docs.sparkSession)
+    linked = link_fingerprints(fingerprints(docs, shingle, seed, id_col, text_col), most_bits)
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint"))
+    chosen = linked.groupBy("root").agg(first.alias("first")).select("first.fingerprint")
+    whole = docs.select(F.col(id_col), F.col(text_col), F.struct("*").alias("document"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("document"))
+    # Copies are reduced to one before they meet, however many there are.
+    return (
+        fingerprints(whole, shingle, seed, id_col, text_col, keep=("document",))
+        .groupBy("fingerprint")
+        .agg(F.min_by("document", order).alias("document"))
+        .join(chosen, "fingerprint", "left_semi")
+        .select("document.*")
+    )

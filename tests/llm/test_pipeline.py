@@ -48,3 +48,12 @@ def test_whole_run_gives_sequences(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in rows} == set(range(20)) | {24}
     assert all(len(np.frombuffer(r.tokens, "<u4")) == r.length for r in rows)
+
+
+def test_one_row_stays_of_each_group_of_near_copies(spark, work_dir):
+    a, b, c, d = (made_up_text(n, 80) for n in range(40, 44))
+    rows = [(1, a)] * 5 + [(None, b), (None, b), (None, c), (2, d), (3, d), (3, made_up_text(44, 80)), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, work_dir).collect()
+    want = [(1, a), (None, b), (None, c), (2, d), (3, made_up_text(44, 80))]
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, want))
