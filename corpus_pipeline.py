@@ -26,10 +26,13 @@ def with_document(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is found: null texts and those without a letter."""
+    """Drop documents that can be in no language: null texts and those without a letter.
+
+    A corpus without labels teaches no language, and all its other texts stay.
+    """
     model = language.fit_languages(docs)
     found = language.identify_languages(with_document(docs), model, keep=("document",))
-    return found.where(F.col("lang") != language.UNKNOWN).select("document.*")
+    return found.where(F.col("letters") > 0).select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

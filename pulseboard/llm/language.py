@@ -193,11 +193,11 @@ def identify_languages(
     """Label every row's text with its languages.
 
     Returns ``doc_id``, the columns named in ``keep``, ``lang`` (the language of
-    most letters), ``score`` (its share of the letters) and ``spans`` (``lang``, ``start`` and ``end`` of each
-    stretch of one language, in characters, the end exclusive).
+    most letters), ``score`` (its share of the letters), ``spans`` (``lang``, ``start`` and ``end`` of each
+    stretch of one language, in characters, the end exclusive) and ``letters`` (how many the text has).
 
     A null text, one without a letter, and any text under a model that has learned
-    no language get ``und``, score 0 and no spans. Repeated rows are labelled alike;
+    no language get ``und``, score 0 and no spans; ``letters`` tells them apart. Repeated rows are labelled alike;
     a null id stays null; ties go to the first language by name.
     """
     languages = model.languages
@@ -207,6 +207,8 @@ def identify_languages(
             words = find_words(texts)
             count, n = rows.num_rows, len(words.begins)
             share = np.zeros((count, len(languages) + 1))
+            sizes = np.append(0, np.cumsum(words.ends - words.begins))
+            letters = np.diff(sizes[words.starts]).astype(np.int64)
             spans = [[] for _ in range(count)]
             if n and languages:
                 scores = np.add.reduceat(model.weights[words.triples], words.first_triple)
@@ -232,18 +234,24 @@ def identify_languages(
             score = share[np.arange(count), top] / np.maximum(total, 1)
             names = [languages[i] if ok else UNKNOWN for i, ok in zip(top, some, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(names, pa.string()), pa.array(score), pa.array(spans, SPANS)],
-                ["row", "lang", "score", "spans"],
+                [
+                    rows.column(0),
+                    pa.array(names, pa.string()),
+                    pa.array(score),
+                    pa.array(spans, SPANS),
+                    pa.array(letters),
+                ],
+                ["row", "lang", "score", "spans", "letters"],
             )
 
     texts = docs.select(
         F.struct(F.col(id_col).alias("doc_id"), *keep).alias("row"), F.col(text_col).alias("text")
     )
     found = T.StructType.fromDDL(
-        "lang string, score double, spans array<struct<lang: string, start: long, end: long>>"
+        "lang string, score double, spans array<struct<lang: string, start: long, end: long>>, letters long"
     )
     result = T.StructType([texts.schema["row"], *found])
-    return texts.mapInArrow(label, result).select("row.*", "lang", "score", "spans")
+    return texts.mapInArrow(label, result).select("row.*", "lang", "score", "spans", "letters")
 
 
 SPANS = pa.list_(

@@ -57,3 +57,10 @@ def test_one_row_stays_of_each_group_of_near_copies(spark, work_dir):
     left = corpus_pipeline.keep_one_of_near_copies(spark, docs, work_dir).collect()
     want = [(1, a), (None, b), (None, c), (2, d), (3, made_up_text(44, 80))]
     assert sorted(map(str, map(tuple, left))) == sorted(map(str, want))
+
+
+def test_texts_of_an_unlabelled_corpus_stay(spark, work_dir):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !", None), (4, "ещё", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.keep_known_languages(spark, docs, work_dir).collect()
+    assert {r.doc_id for r in left} == {1, 4}
