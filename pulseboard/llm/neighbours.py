@@ -216,10 +216,15 @@ def nearest(
             return none
         v, q = stacked(found.column("vector"), size), stacked(wanted.column("vector"), size)
         rough = unit(q) @ unit(v).T
-        top = np.argsort(-rough, axis=1, kind="stable")[:, : k + 1]
-        row, at = np.repeat(np.arange(len(q)), top.shape[1]), top.ravel()
+        last = max(len(v) - k - 1, 0)
+        least = np.partition(rough, last, axis=1)[:, last, None]
+        row, at = np.nonzero(rough >= least - 1e-9)  # ties with the last one too
         norms = np.sqrt((q * q).sum(axis=1))[row] * np.sqrt((v * v).sum(axis=1))[at]
         score = (q[row] * v[at]).sum(axis=1) / norms
+        smallest = pc.list_element(found.column("ids"), 0).to_numpy()
+        order = np.lexsort((smallest[at], -score, row))
+        order = order[np.arange(len(row)) - np.searchsorted(row, row) <= k]
+        row, at, score = row[order], at[order], score[order]
         return pa.table(
             {
                 "query": wanted.column("vector").take(pa.array(row)),

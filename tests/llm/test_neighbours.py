@@ -57,3 +57,8 @@ def test_recall_with_many_lists(spark):
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0, 2.0])]])
 def test_nothing_to_find(spark, rows):
     assert search(spark, rows) == {}
+
+
+def test_ties_of_different_vectors_go_to_the_smaller_ids(spark):
+    rows = [(i, [2.0 ** (i % 17), 0.0, 2.0 ** (i % 17)]) for i in range(17, 0, -1)]
+    assert [j for j, _ in search(spark, rows)[10]] == [1, 2, 3, 4, 5]
