@@ -17,6 +17,7 @@ from pulseboard.llm import (
     packing,
     repeats,
     secrets,
+    sharding,
     simhash,
     toxicity,
 )
@@ -120,3 +121,17 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors, by cosine, of every fiftieth one."""
     return neighbours.nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document, and its place there."""
+    found = sharding.assign_shards(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
