@@ -12,8 +12,8 @@ import duckdb
 
 from pulseboard.schemas import RAW_TABLES
 
-#: Columns holding JSON text, compared as JSON values.
-JSON_COLUMNS = {"stamped", "series", "row", "value"}
+#: Columns that hold JSON text in every report that has them, compared as JSON values.
+JSON_COLUMNS = frozenset({"stamped", "series", "row"})
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -30,10 +30,10 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(value, column: str):
+def _norm(value, is_json: bool = False):
     if value is None:
         return None
-    if column in JSON_COLUMNS and isinstance(value, str):
+    if is_json and isinstance(value, str):
         return json.dumps(json.loads(value), sort_keys=True)
     if isinstance(value, decimal.Decimal):
         return round(float(value), 6)
@@ -42,7 +42,7 @@ def _norm(value, column: str):
             return "nan"
         return float(f"{value:.9g}")
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v, "")) for k, v in value.items()))
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, (dt.date, dt.datetime)):
         return value.isoformat()
     if isinstance(value, bool):
@@ -52,8 +52,8 @@ def _norm(value, column: str):
     return value
 
 
-def normalize(cols: list[str], rows: list[tuple]) -> list[tuple]:
-    out = [tuple(_norm(v, c) for v, c in zip(r, cols)) for r in rows]
+def normalize(cols: list[str], rows: list[tuple], json_columns: frozenset[str]) -> list[tuple]:
+    out = [tuple(_norm(v, c in json_columns) for v, c in zip(r, cols)) for r in rows]
     return sorted(out, key=repr)
 
 
@@ -62,13 +62,13 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, sql: str, data_dir: str) -> None:
+def assert_same(df, sql: str, data_dir: str, json_columns: frozenset[str] = JSON_COLUMNS) -> None:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(sql, data_dir)
     assert sorted(s_cols) == sorted(d_cols), (s_cols, d_cols)
     idx = [d_cols.index(c) for c in s_cols]
     d_rows = [tuple(r[i] for i in idx) for r in d_rows]
-    left, right = normalize(s_cols, s_rows), normalize(s_cols, d_rows)
+    left, right = (normalize(s_cols, rows, json_columns) for rows in (s_rows, d_rows))
     if left != right:
         only_spark = [r for r in left if r not in right][:5]
         only_duck = [r for r in right if r not in left][:5]

@@ -56,7 +56,7 @@ def test_each_message_is_sent_once_across_restarts(spark, landing, tmp_path):
     topic_publish(spark, data_dir, max_files_per_trigger=1, **job)
     land_rest()
     out = topic_publish(spark, data_dir, max_files_per_trigger=1, **job)
-    assert_same(out, SQL["topic_publish"], data_dir)
+    assert_same(out, SQL["topic_publish"], data_dir, frozenset({"value"}))
     assert len(sent) == len(set(sent)) == out.count()
 
 

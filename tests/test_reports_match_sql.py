@@ -10,7 +10,7 @@ from pulseboard.plans.sql import load_sql
 from pulseboard.streaming import dau, events, ingest, live, publish, wide_orders
 from pulseboard.streaming import orders as order_jobs
 
-from tests.compare import assert_same
+from tests.compare import JSON_COLUMNS, assert_same
 
 REPORTS = {
     "app_sessions": sessions.app_sessions,
@@ -87,6 +87,9 @@ REPORTS = {
 
 SQL = load_sql()
 
+#: Reports with further columns of JSON text.
+JSON_IN = {"topic_publish": frozenset({"value"})}
+
 
 def test_every_sql_file_has_a_report():
     assert set(SQL) <= set(REPORTS)
@@ -96,4 +99,5 @@ def test_every_sql_file_has_a_report():
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
-    assert_same(REPORTS[name](spark, data_dir), SQL[name], data_dir)
+    json_columns = JSON_COLUMNS | JSON_IN.get(name, frozenset())
+    assert_same(REPORTS[name](spark, data_dir), SQL[name], data_dir, json_columns)
