@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm import (
+    alignment,
     context_tree,
     decontaminate,
     language,
@@ -135,3 +136,27 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how common the links of their ids are."""
+    aligned = alignment.align_documents(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        F.size("links").cast("long").alias("n_links"),
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "links",
+        "chunk",
+    )
+    found = alignment.count_links(alignment.checkpoint_aligned(aligned))
+    return found.select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        F.col("n_links").alias("n_groups"),  # each group ends with one link
+        "n_links",
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )
