@@ -36,7 +36,8 @@ EDGE = 0xFF
 #: at most 65,536 of them, and only the tree above them is put together on the driver.
 ROOT = 2
 
-#: Groups that the subtrees are dealt into.
+#: Groups that the subtrees are dealt into, at least. Beyond as many chunks of text there is
+#: one for each chunk, so that a group stays as large as it is.
 SHARDS = 256
 
 #: Text whose contexts are looked up together, and text handled at once.
@@ -78,12 +79,28 @@ def context_codes(raw: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
 def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes in order, with the sums of their counts."""
     every, n = np.concatenate(codes), np.concatenate(counts)
-    order = np.argsort(every)
+    order = np.argsort(every, kind="stable")  # fast for codes in order one after another
     every = every[order]
     begin = np.flatnonzero(np.diff(every, prepend=-1))
     return every[begin], np.add.reduceat(n[order], begin) if len(begin) else n
 
 
+def merged_in_turn(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``merged``, of parts that are never held together.
+
+    They are merged once there is as much of them as of what is merged already.
+    """
+    whole = np.empty(0, np.int64), np.empty(0, np.int64)
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size > max(len(whole[0]), 1 << 20):
+            whole = merged(*map(list, zip(whole, *waiting, strict=True)))
+            waiting, size = [], 0
+    return merged(*map(list, zip(whole, *waiting, strict=True)))
+
+
 def packed(values: np.ndarray) -> bytes:
     """Numbers in few bytes: all first bytes, then all second ones, compressed."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
@@ -254,26 +271,28 @@ def rows_of(chunk: pa.Scalar) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     return text_slices(iter(pa.ipc.open_stream(chunk.as_buffer())), most_bytes=PART_BYTES)
 
 
-def count_contexts(chunks: DataFrame, depth: int) -> DataFrame:
+def taught_codes(chunk: pa.Scalar, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes of each part of a chunk, with how often its training texts have them."""
+    for rows, part in rows_of(chunk):
+        raw, starts = text_bytes(part, depth)
+        taught = rows.column("training").to_numpy(zero_copy_only=False)
+        code = context_codes(raw, coded(raw, starts, depth), depth) << 1
+        code |= np.repeat(taught, np.diff(starts) - depth)
+        code, n = np.unique(code, return_counts=True)
+        yield code >> 1, n * (code & 1)
+
+
+def count_contexts(chunks: DataFrame, depth: int, shards: int) -> DataFrame:
     """The distinct codes of each chunk by shard, with how often training texts have them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data in zip(*batch.columns, strict=True):
-                found, counts = [], []
-                for rows, part in rows_of(data):
-                    raw, starts = text_bytes(part, depth)
-                    taught = rows.column("training").to_numpy(zero_copy_only=False)
-                    code = context_codes(raw, coded(raw, starts, depth), depth) << 1
-                    code |= np.repeat(taught, np.diff(starts) - depth)
-                    code, n = np.unique(code, return_counts=True)
-                    found.append(code >> 1)
-                    counts.append(n * (code & 1))
-                codes, n = merged(found, counts)
+                codes, n = merged_in_turn(taught_codes(data, depth))
                 root = codes >> 8 * (depth + 1 - min(ROOT, depth))
-                shard = (root * 40503 & 0xFFFF) * SHARDS >> 16
+                shard = (root * 40503 & 0xFFFF) * shards >> 16
                 order = np.argsort(shard, kind="stable")
-                ends = np.cumsum(np.bincount(shard, minlength=SHARDS))
+                ends = np.cumsum(np.bincount(shard, minlength=shards))
                 parts = [(k, order[a:b]) for k, (a, b) in enumerate(pairwise([0, *ends])) if b > a]
                 columns = {
                     "shard": pa.array([k for k, _ in parts], pa.int32()),
@@ -291,16 +310,15 @@ def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np
     """The rows of each shard, which follow one another, and its distinct codes with counts."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, group in groupby(rows, key=itemgetter("shard")):
-        held, waiting, size = [], [], 0
-        whole = np.empty(0, np.int64), np.empty(0, np.int64)
-        for row in group:
-            held.append(row)
-            waiting.append((codes_in(row), unpacked(row["counts"], row["size"], np.int64)))
-            size += row["size"]
-            if size > max(len(whole[0]), 1 << 20):  # each merge at least as large as what is there
-                whole = merged(*map(list, zip(whole, *waiting, strict=True)))
-                waiting, size = [], 0
-        yield held, *merged(*map(list, zip(whole, *waiting, strict=True)))
+        held: list[dict] = []
+
+        def parts(group: Iterator[dict] = group, held: list[dict] = held) -> Iterator[tuple]:
+            for row in group:
+                held.append(row)
+                yield codes_in(row), unpacked(row["counts"], row["size"], np.int64)
+
+        codes, counts = merged_in_turn(parts())
+        yield held, codes, counts
 
 
 def codes_in(row: dict) -> np.ndarray:
@@ -311,7 +329,8 @@ def score_contexts(chunks: DataFrame, depth: int) -> DataFrame:
     """Log10-probability of every byte after its context: for each chunk, its codes and
     their ``scores`` in some rows."""
     # Checkpointed partitions keep their rows in order, so that shards stay together.
-    found = count_contexts(chunks, depth).repartition("shard").sortWithinPartitions("shard").checkpoint()
+    shards = min(max(SHARDS, chunks.count()), 1 << 16)
+    found = count_contexts(chunks, depth, shards).repartition("shard").sortWithinPartitions("shard").checkpoint()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, codes, counts in by_shard(batches):
