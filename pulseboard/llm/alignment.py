@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,10 @@ from sentencepiece import SentencePieceProcessor
 
 from pulseboard.llm.batches import text_slices
 from pulseboard.llm.packing import encode_texts, read_encoding
-from pulseboard.session import checkpoint_dir
+from pulseboard.session import work_path
 
 #: Text aligned at once; its documents look up the counts of their links together.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 #: Joins the groups of a text.
 SEMICOLON = pa.scalar(";", pa.large_string())
@@ -34,6 +34,9 @@ SEMICOLON = pa.scalar(";", pa.large_string())
 #: Stands between the two sides of a window; no token has this id.
 MIDDLE = -1
 
+#: What may follow a token in written groups.
+MARKS = [",", "|", ";", ""]
+
 
 @dataclass
 class Vocabulary:
@@ -80,6 +83,12 @@ class Tokens:
         )
 
 
+def encode_pieces(model: SentencePieceProcessor, texts: pa.LargeStringArray) -> Tokens:
+    pieces = model.encode(texts.to_pylist(), num_threads=1)
+    starts = np.append(0, np.cumsum([len(p) for p in pieces], dtype=np.int64))
+    return Tokens(np.fromiter(chain.from_iterable(pieces), np.int64, int(starts[-1])), starts)
+
+
 def same_bytes(texts: pa.LargeStringArray, sides: list[tuple[memoryview, np.ndarray]]) -> np.ndarray:
     """Which texts are the bytes of their tokens on either side."""
     found = np.zeros(len(texts), bool)
@@ -106,27 +115,53 @@ def window_keys(a: Tokens, b: Tokens, first_a: np.ndarray, first_b: np.ndarray)
     )
 
 
-def align_window(key: bytes, size_a: list[int], size_b: list[int]) -> tuple[str, list[int]]:
-    """Cut a window wherever both sides have a token's end.
+def written_ids(count: int) -> pa.LargeStringArray:
+    """Every id in decimal with each of MARKS after it, mark by mark."""
+    return pa.array([f"{i}{mark}" for mark in MARKS for i in range(count)], pa.large_string())
 
-    Returns the groups as ``a1,a2|b1;a3|b2,b3`` and for each group its last token of
-    either side, as one number.
+
+def align_windows(
+    keys: pa.LargeBinaryArray, sizes_a: np.ndarray, sizes_b: np.ndarray, written: pa.LargeStringArray
+) -> tuple[pa.LargeStringArray, pa.LargeListArray]:
+    """Cut windows, given as by ``window_keys``, wherever both sides have a token's end.
+
+    Returns each window's groups as ``a1,a2|b1;a3|b2,b3`` and for each group its last token
+    of either side, as one number.
     """
-    ids = memoryview(key).cast("i").tolist()
-    middle = ids.index(MIDDLE)
-    a, b = ids[:middle], ids[middle + 1 :]
-    ends = {end: n for n, end in enumerate(accumulate(size_b[i] for i in b), 1)}
-    groups, links = [], []
-    from_a = from_b = 0
-    for to_a, end in enumerate(accumulate(size_a[i] for i in a), 1):
-        if to_b := ends.get(end):
-            groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
-            links.append(a[to_a - 1] << 32 | b[to_b - 1])
-            from_a, from_b = to_a, to_b
-    return ";".join(groups), links
-
-
-def align_tokens(a: Tokens, b: Tokens, words_a: Vocabulary, words_b: Vocabulary) -> tuple[pa.Array, pa.Array]:
+    count = np.arange(len(keys) + 1)
+    starts = np.frombuffer(keys.buffers()[1], np.int64, len(count)) // 4
+    ids = np.frombuffer(keys.buffers()[2] or b"", np.int32, int(starts[-1]))
+    of = np.repeat(count[:-1], np.diff(starts))
+    middle = np.flatnonzero(ids == MIDDLE)[of]
+    at_a, at_b = np.flatnonzero(np.arange(len(ids)) < middle), np.flatnonzero(np.arange(len(ids)) > middle)
+    a, b = ids[at_a].astype(np.int64), ids[at_b].astype(np.int64)
+    # Both sides of a window have the same bytes, so their ends can be counted on throughout.
+    _, last_a, last_b = np.intersect1d(
+        np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b]), assume_unique=True, return_indices=True
+    )
+    window = of[at_a[last_a]]
+
+    mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    mark_a[last_a] = MARKS.index("|")
+    mark_b[last_b] = np.where(np.diff(window, append=-1) == 0, MARKS.index(";"), MARKS.index(""))
+    group_a, group_b = (np.cumsum(mark > 0) - (mark > 0) for mark in (mark_a, mark_b))
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = mark_a * (len(written) // len(MARKS)) + a
+    order[np.arange(len(b)) + (last_a + 1)[group_b]] = mark_b * (len(written) // len(MARKS)) + b
+    tokens = written.take(pa.array(order))
+    ends = np.frombuffer(tokens.buffers()[1], np.int64, len(order) + 1)[starts - count]
+    text = pa.LargeStringArray.from_buffers(
+        len(keys), pa.py_buffer(np.ascontiguousarray(ends)), tokens.buffers()[2] or pa.py_buffer(b"")
+    )
+    links = pa.LargeListArray.from_arrays(
+        pa.array(np.searchsorted(window, count)), pa.array(a[last_a] << 32 | b[last_b])
+    )
+    return text, links
+
+
+def align_tokens(
+    a: Tokens, b: Tokens, words_a: Vocabulary, words_b: Vocabulary, written: pa.LargeStringArray
+) -> tuple[pa.Array, pa.Array]:
     """Each text's groups and links (lists). Both sides are tokens of the same bytes."""
     begins = []
     for side, words in ((a, words_a), (b, words_b)):
@@ -138,13 +173,13 @@ def align_tokens(a: Tokens, b: Tokens, words_a: Vocabulary, words_b: Vocabulary)
     )
     first_a, first_b = (np.searchsorted(begin, anchors) for begin in begins)
     keys = window_keys(a, b, first_a, first_b).dictionary_encode()
-    sizes_a, sizes_b = words_a.sizes.tolist(), words_b.sizes.tolist()
-    known = [align_window(key, sizes_a, sizes_b) for key in keys.dictionary.to_pylist()]
+    groups, links = align_windows(keys.dictionary, words_a.sizes, words_b.sizes, written)
 
     window = np.searchsorted(first_a, a.starts)  # first window of each text
-    groups = pa.array([text for text, _ in known], pa.large_string()).take(keys.indices)
-    groups = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(window), groups), SEMICOLON)
-    links = pa.array([links for _, links in known], pa.large_list(pa.int64())).take(keys.indices)
+    groups = pc.binary_join(
+        pa.LargeListArray.from_arrays(pa.array(window), groups.take(keys.indices)), SEMICOLON
+    )
+    links = links.take(keys.indices)
     at = links.offsets.to_numpy() if len(links) else np.zeros(1, np.int64)
     values = links.flatten()
     return groups, pa.LargeListArray.from_arrays(pa.array((at - at[0])[window]), values)
@@ -179,17 +214,16 @@ def align_documents(
         )
         words_a = Vocabulary.of([encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)])
         words_b = Vocabulary.of(piece_bytes(model))
+        written = written_ids(max(len(words_a.sizes), len(words_b.sizes)))
         first = TaskContext.get().partitionId() << 32
         for count, (rows, texts) in enumerate(text_slices(batches, most_bytes=CHUNK_BYTES)):
             spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
             a = Tokens(*encode_texts(encoding, spaced))
-            pieces = model.encode(texts.to_pylist(), num_threads=1)
-            starts = np.append(0, np.cumsum([len(p) for p in pieces], dtype=np.int64))
-            b = Tokens(np.fromiter(chain.from_iterable(pieces), np.int64, int(starts[-1])), starts)
+            b = encode_pieces(model, texts)
             spelled = same_bytes(spaced, [a.joined(words_a), b.joined(words_b)])
             spelled &= pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0
             a, b = a.only(spelled), b.only(spelled)
-            groups, links = align_tokens(a, b, words_a, words_b)
+            groups, links = align_tokens(a, b, words_a, words_b, written)
             columns = [
                 rows.column(0),
                 pa.array(np.diff(a.starts)),
@@ -210,8 +244,7 @@ def align_documents(
 def count_links(aligned: DataFrame) -> DataFrame:
     """Add to aligned texts how common their links are in all of them.
 
-    ``aligned`` has ``links`` and ``chunk`` and is checkpointed or stored, so that chunks
-    stay as they are. ``count_sum`` sums over a text's links how many links of all texts
+    ``aligned`` has ``links`` and ``chunk`` and is stored, so that chunks stay as they are. ``count_sum`` sums over a text's links how many links of all texts
     have the same pair of ids; ``n_best`` counts the links whose pair is the most frequent
     of its B id, ties included.
     """
@@ -251,7 +284,9 @@ def count_links(aligned: DataFrame) -> DataFrame:
     )
 
 
-def checkpoint_aligned(aligned: DataFrame) -> DataFrame:
-    """Cut the lineage of aligned texts, so that a lost executor costs no encoding."""
-    checkpoint_dir(aligned.sparkSession)
-    return aligned.checkpoint()
+def store(aligned: DataFrame) -> DataFrame:
+    """Write aligned texts to the session's shared folder and read them from there, so that
+    a lost executor costs no encoding. Links take much less room there than in a checkpoint."""
+    path = work_path(aligned.sparkSession, "aligned")
+    aligned.write.option("compression", "zstd").parquet(path)
+    return aligned.sparkSession.read.parquet(path)

@@ -149,7 +149,7 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "links",
         "chunk",
     )
-    found = alignment.count_links(alignment.checkpoint_aligned(aligned))
+    found = alignment.count_links(alignment.store(aligned))
     return found.select(
         "doc_id",
         "n_a",

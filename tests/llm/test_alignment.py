@@ -6,11 +6,13 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from pulseboard.llm.alignment import align_documents, align_window, checkpoint_aligned, count_links
+from pulseboard.llm.alignment import align_documents, align_windows, count_links, store, written_ids
 from pulseboard.llm.queries import aligned_documents
 
 
@@ -88,7 +90,7 @@ def test_odd_rows_equal_a_plain_walk(make_docs, odd_rows, plain_alignment):
         (22, "don't  stop\r\n\tnaïve ﬁancée 12,345 🙂🙂  x"),
         (23, "<s> <|endoftext|> </s><0x41>"),
     ]
-    aligned = checkpoint_aligned(align_documents(make_docs(rows)))
+    aligned = store(align_documents(make_docs(rows)))
     found = [
         (r.doc_id, r.n_a, r.n_b, r.groups.count("|"), r.n_best, r.count_sum, r.groups)
         for r in count_links(aligned).collect()
@@ -97,15 +99,17 @@ def test_odd_rows_equal_a_plain_walk(make_docs, odd_rows, plain_alignment):
     assert {r[0]: r[1] for r in found}[21] == 0
 
 
-def test_a_window_is_cut_at_common_ends():
-    key = b"".join(i.to_bytes(4, "little", signed=True) for i in (1, 2, 3, -1, 4, 5))
-    # Ends after 2, 3 and 5 bytes on one side, after 3 and 5 on the other.
-    assert align_window(key, [0, 2, 1, 2], [0, 0, 0, 0, 3, 2]) == ("1,2|4;3|5", [2 << 32 | 4, 3 << 32 | 5])
+def test_windows_are_cut_at_common_ends():
+    """Ends after 2, 3 and 5 bytes on one side, after 3 and 5 on the other; then one of each."""
+    keys = pa.array([np.array(k, np.int32).tobytes() for k in ([1, 2, 3, -1, 4, 5], [3, -1, 5])], pa.large_binary())
+    groups, links = align_windows(keys, np.array([0, 2, 1, 2]), np.array([0, 0, 0, 0, 3, 2]), written_ids(6))
+    assert groups.to_pylist() == ["1,2|4;3|5", "3|5"]
+    assert links.to_pylist() == [[2 << 32 | 4, 3 << 32 | 5], [3 << 32 | 5]]
 
 
 def test_an_empty_table_has_no_tokens(make_docs):
-    assert count_links(checkpoint_aligned(align_documents(make_docs([])))).count() == 0
-    (row,) = count_links(checkpoint_aligned(align_documents(make_docs([(1, None)])))).collect()
+    assert count_links(store(align_documents(make_docs([])))).count() == 0
+    (row,) = count_links(store(align_documents(make_docs([(1, None)])))).collect()
     assert (row.n_a, row.n_b, row.groups, row.count_sum) == (0, 0, "", 0)
 
 
