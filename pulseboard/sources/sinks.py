@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.sources.versions import BATCH_COL, day_folders, is_live, missing, pointers
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -40,20 +41,27 @@ def empty_partitions(df: DataFrame, path: str, partition_col: str, days: list[st
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, schema: T.StructType, partition_col: str
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    partition_col: str,
+    days: list[str] | None = None,
 ) -> DataFrame | None:
     """Read a partitioned table with a fixed schema; None if it does not exist.
 
-    The schema keeps day partitions as text instead of inferred dates.
+    The schema keeps day partitions as text instead of inferred dates. With ``days`` only
+    their folders are listed. Of days that were rewritten, the current version is read.
     """
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(schema).option("basePath", path).parquet(day_folders(path, partition_col, days))
         df.schema  # resolves the path
-        return df
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if missing(err):
             return None
         raise
+    if days:
+        df = df.where(F.col(partition_col).isin(days))
+    return df.where(is_live(pointers(spark, path), partition_col)) if BATCH_COL in df.columns else df
 
 
 def write_to_topic(messages: DataFrame, bootstrap_servers: str) -> None:

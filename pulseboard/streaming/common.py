@@ -20,8 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.session import checkpoint_dir, work_path
 from pulseboard.sources.sinks import read_partitioned
-
-BATCH_COL = "batch_id"
+from pulseboard.sources.versions import BATCH_COL, EPOCH_BITS
 
 
 def job_paths(spark: SparkSession, name: str, table_path: str | None, checkpoint_path: str | None):
@@ -33,10 +32,6 @@ def job_paths(spark: SparkSession, name: str, table_path: str | None, checkpoint
     return table_path or f"{base}/table", checkpoint_path or f"{base}/checkpoint"
 
 
-#: Low bits of a batch key that hold the batch's number within its query.
-EPOCH_BITS = 30
-
-
 def batch_key(query_id: str, epoch_id: int) -> int:
     """The batch partition of a query's batch: the same when a batch is replayed,
     another for a query with a new checkpoint, whose numbers start at 0 again."""
@@ -92,16 +87,13 @@ def unseen_rows(
     day; the range reaches the Parquet scan, so files of other times are
     skipped by their statistics.
     """
-    stored = read_partitioned(batch.sparkSession, path, schema, day_col)
-    if stored is None:
+    ends = [F.min(time_col), F.max(time_col)] if time_col else [F.lit(None), F.lit(None)]
+    spans = batch.groupBy(day_col).agg(*ends).collect()
+    stored = read_partitioned(batch.sparkSession, path, schema, day_col, [r[0] for r in spans])
+    if stored is None or not spans:
         return batch
-    if time_col is None:
-        days = [r[0] for r in batch.select(day_col).distinct().collect()]
-        scope = F.col(day_col).isin(days)
-    else:
-        spans = batch.groupBy(day_col).agg(
-            F.min(time_col).alias("lo"), F.max(time_col).alias("hi")
-        ).collect()
+    scope = F.lit(True)
+    if time_col:
         scope = F.lit(False)
         for day, lo, hi in spans:
             scope = scope | (
@@ -163,11 +155,11 @@ def append_improvements(
     what it brings and what its days hold, and a replayed batch rewrites its
     own partitions.
     """
-    stored = read_partitioned(rows.sparkSession, path, schema, day_col)
+    stored = read_partitioned(rows.sparkSession, path, schema, day_col, days)
     if stored is not None:
         pick = F.min if smallest_wins else F.max
         best = (
-            stored.where(F.col(day_col).isin(days) & (F.col(BATCH_COL) != F.lit(epoch_id)))
+            stored.where(F.col(BATCH_COL) != F.lit(epoch_id))
             .groupBy(*keys)
             .agg(pick(rank()).alias("_best"))
         )
@@ -176,32 +168,6 @@ def append_improvements(
     write_batch(rows, path, day_col, epoch_id)
 
 
-#: batch_id of day folders written whole by a backfill, replay or compaction.
-WHOLE_DAY_BATCH = -1
-
-
-def replace_days(rows: DataFrame, path: str, day_col: str, days: list[str]) -> None:
-    """Replace the whole folder of each listed day with the rows of that day.
-
-    Every batch partition of those days goes; the rows land in one
-    ``batch_id=-1`` partition per day. Other days stay untouched. Days run
-    as concurrent jobs.
-    """
-    def one(day: str) -> None:
-        (
-            rows.where(F.col(day_col) == day)
-            .drop(day_col)
-            .withColumn(BATCH_COL, F.lit(WHOLE_DAY_BATCH).cast("long"))
-            .hint("rebalance")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(BATCH_COL)
-            .parquet(f"{path}/{day_col}={day}")
-        )
-
-    run_concurrently([(lambda d=d: one(d)) for d in days])
-
-
 def calendar_days(first_day: str, last_day: str) -> list[str]:
     """Every 'yyyy-MM-dd' day from first_day to last_day inclusive."""
     day, end = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)

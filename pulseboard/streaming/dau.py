@@ -10,7 +10,7 @@ rewrites its own partitions and changes nothing. The stored rows of a day
 are the job's state; closed days are never read again unless a late launch
 for them arrives.
 
-Backfill and compaction replace whole days with one row per key.
+Backfill and compaction write new versions of whole days, with one row per key.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from pulseboard.plans.common import launches
 from pulseboard.schemas import DAU_COLUMNS, DAU_SCHEMA
 from pulseboard.sources import read_stream
 from pulseboard.sources.sinks import read_partitioned
+from pulseboard.sources.versions import replace_days
 from pulseboard.streaming.common import (
     append_improvements,
     calendar_days,
     job_paths,
-    replace_days,
     run_until_done,
     start_batches,
     with_batch_col,
@@ -155,22 +155,10 @@ def dau_backfill(
     if first_day > last_day:
         raise ValueError("first_day must not be after last_day")
     table_path, _ = job_paths(spark, "dau", table_path, "")
+    days = calendar_days(first_day, last_day)
+    stored = read_partitioned(spark, table_path, STORED_SCHEMA, "log_date", days)
     rows = first_launch_per_day(launches(spark, data_dir).where(on_days(first_day, last_day)))
-    replace_days(rows.select(*TABLE_COLUMNS).checkpoint(eager=True), table_path, "log_date",
-                 calendar_days(first_day, last_day))
+    replace_days(rows.select(*TABLE_COLUMNS), table_path, "log_date", days, stored)
     return read_dau_table(spark, table_path).where(
         F.col("log_date").between(first_day, last_day)
     )
-
-
-def compact_days(spark: SparkSession, table_path: str, days: list[str]) -> None:
-    """Rewrite the given days of the table as one row per (log_date, uid).
-
-    The merged rows are checkpointed first, so the rewrite never reads the
-    files it replaces.
-    """
-    stored = read_partitioned(spark, table_path, STORED_SCHEMA, "log_date")
-    if stored is None:
-        return
-    keep = keep_first_launch(stored.drop("batch_id").where(F.col("log_date").isin(days)))
-    replace_days(keep.checkpoint(eager=True), table_path, "log_date", days)

@@ -23,7 +23,6 @@ from pulseboard.sources import read_stream
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
 from pulseboard.streaming.common import (
     job_paths,
-    replace_days,
     run_until_done,
     start_batches,
     unseen_rows,
@@ -118,19 +117,6 @@ def refresh_hours(spark: SparkSession, events_path: str, counts_path: str, touch
     overwrite_partitions(merged, counts_path, "log_date")
 
 
-def compact_event_days(spark: SparkSession, table_path: str, days: list[str]) -> None:
-    """Rewrite the given days of the event table as one file set per day.
-
-    Streams leave one partition per batch and day; compaction merges them
-    (one row per msg_id) into a single ``batch_id=-1`` partition per day.
-    """
-    stored = read_partitioned(spark, table_path, STORED_EVENTS, "log_date")
-    if stored is None:
-        return
-    rows = stored.where(F.col("log_date").isin(days)).drop("batch_id").dropDuplicates(["msg_id"])
-    replace_days(rows.checkpoint(eager=True), table_path, "log_date", days)
-
-
 def event_hourly_stream(
     spark: SparkSession,
     data_dir: str,

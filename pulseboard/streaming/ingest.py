@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pulseboard.operators.logs import EVENT, STARTUP, route_of, stamp_and_route
 from pulseboard.sources import read_stream
 from pulseboard.sources.sinks import read_partitioned
+from pulseboard.sources.versions import replace_days
 from pulseboard.streaming.common import (
     BATCH_COL,
     job_paths,
@@ -165,10 +166,6 @@ def log_ingest_stream(
     return ingested_messages(spark, base)
 
 
-#: batch_id of the partitions a replay writes.
-REPLAY_BATCH = -1
-
-
 def replay_days(spark: SparkSession, base: str, first_day: str, last_day: str) -> None:
     """Rebuild the routed outputs of days [first_day, last_day] from the archive,
     replacing those days."""
@@ -191,21 +188,13 @@ def replay_days(spark: SparkSession, base: str, first_day: str, last_day: str) -
     days = [r[0] for r in logs.select("log_date").distinct().collect()]
     paths = output_paths(base)
 
-    def replace_day(route: str, day: str) -> None:
-        # Replace the whole day folder: all batch partitions of that day.
-        (
-            logs.where((F.col("route") == route) & (F.col("log_date") == day))
-            .select("msg_id", "stamped", F.lit(REPLAY_BATCH).cast("long").alias(BATCH_COL))
-            .hint("rebalance")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(BATCH_COL)
-            .parquet(f"{paths[route]}/log_date={day}")
-        )
+    def replace(route: str) -> None:
+        stored = read_partitioned(spark, paths[route], ROUTED_SCHEMA, "log_date", days)
+        rows = logs.where(F.col("route") == route).select("msg_id", "stamped", "log_date")
+        replace_days(rows, paths[route], "log_date", days, stored)
 
-    run_concurrently(
-        [(lambda r=r, d=d: replace_day(r, d)) for r in ROUTES for d in days]
-    )
+    if days:
+        run_concurrently([(lambda r=r: replace(r)) for r in ROUTES])
 
 
 def log_archive_replay(

@@ -10,11 +10,14 @@ a replayed batch rewrites its own partitions and changes nothing. When a later
 insert moves an order to another day, a removal is appended to the old one.
 
 Backfill: rebuild the orders of a range of creation days from the whole
-feed and replace only those days.
+feed and replace only those days. An order that moved into the range leaves
+its old day.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +33,11 @@ from pulseboard.operators.orders import (
 from pulseboard.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from pulseboard.sources import read_stream, read_table
 from pulseboard.sources.sinks import overwrite_partitions, read_partitioned
+from pulseboard.sources.versions import replace_days
 from pulseboard.streaming.common import (
     BATCH_COL,
+    batch_key,
     job_paths,
-    replace_days,
     run_until_done,
     start_batches,
     unseen_rows,
@@ -121,9 +125,14 @@ def with_moves(
     stored = read_partitioned(rows.sparkSession, table_path, schema, "create_date")
     if stored is None:
         return rows
+    return move_rows(rows, stored.where(F.col(BATCH_COL) != epoch_id), key)
+
+
+def move_rows(rows: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
+    """As ``with_moves``, against the given stored rows."""
     kept = ~F.coalesce(F.col("removed"), F.lit(False))
     last = (
-        stored.where((F.col(BATCH_COL) != epoch_id) & kept)
+        stored.where(kept)
         .join(rows.select(key), key, "left_semi")
         .groupBy(key)
         .agg(F.max(F.struct(insert_rank().alias("rank"), F.col("create_date").alias("day"))).alias("old"))
@@ -134,7 +143,7 @@ def with_moves(
     others = [c for c in rows.columns if c not in (key, "create_date", "removed", *ORDER_KEYS)]
     removals = moved.withColumns(
         {
-            **{c: F.lit(None).cast(schema[c].dataType) for c in others},
+            **{c: F.lit(None).cast(stored.schema[c].dataType) for c in others},
             "create_date": F.col("old.day"),
             "removed": F.lit(True),
         }
@@ -242,12 +251,18 @@ def order_backfill(
         return spark.createDataFrame([], ORDER_SCHEMA).select(*ORDER_COLUMNS)
     if first_day > last_day:
         raise ValueError("first_day must not be after last_day")
-    chosen = rows.where(F.col("create_date").between(first_day, last_day))
+    in_range = F.col("create_date").between(first_day, last_day)
+    chosen = rows.where(in_range).withColumn("removed", F.lit(False))
     stored = read_partitioned(spark, f"{base}/orders", STORED_SCHEMA, "create_date")
-    old = chosen if stored is None else stored.where(F.col("create_date").between(first_day, last_day))
-    both = chosen.select("create_date").union(old.select("create_date")).distinct()
-    days = sorted(r[0] for r in both.collect())
-    replace_days(chosen, f"{base}/orders", "create_date", days)
+    days = chosen.select("create_date")
+    if stored is not None:
+        days = days.union(stored.where(in_range).select("create_date"))
+        # Orders that the table still has on a day outside the range leave that day.
+        chosen = move_rows(chosen, stored.where(~in_range)).checkpoint(eager=True)
+    days = sorted(r[0] for r in days.distinct().collect())
+    replace_days(chosen, f"{base}/orders", "create_date", days, stored)
+    if stored is not None:
+        write_batch(chosen.where(~in_range), f"{base}/orders", "create_date", batch_key(uuid4().hex, 0))
     overwrite_partitions(reject_rows(entries), f"{base}/rejects_backfill", "change_date")
     return read_order_table(spark, f"{base}/orders").where(
         F.col("create_date").between(first_day, last_day)

@@ -48,7 +48,9 @@ def test_one_day_of_orders_reads_one_partition(spark, feed, work_dir):
     table = f"{work_dir}/orders"
     merge_orders(feed(entry(1, "7", "2026-03-01 10:00:00")), table, f"{work_dir}/rejects", 0)
     day = read_order_table(spark, table).where(F.col("create_date") == "2026-03-01")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # filters are cut short otherwise
     plan = day._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "create_date" in filters and "2026-03-01" in filters
 
@@ -93,3 +95,18 @@ def test_reports_and_ingestion_agree_on_bodies(spark):
     objects = {r.msg_id for r in parse_logs(logs).where("is_object").collect()}
     stamped = {r.msg_id for r in stamp_and_route(logs).where("stamped IS NOT NULL").collect()}
     assert objects == stamped == {1, 2, 11}
+
+
+def test_a_backfilled_day_takes_orders_from_their_old_day(spark, feed, work_dir):
+    """Order 7 is stored on its first day when its second one is rebuilt."""
+    base = f"{work_dir}/out"
+    first, second = entry(1, "7", "2026-03-01 10:00:00"), entry(5, "7", "2026-03-02 11:00:00")
+    merge_orders(feed(first, entry(2, "8", "2026-03-01 10:00:00")), f"{base}/orders", f"{base}/rejects", 0)
+    feed(first, second).write.parquet(f"{work_dir}/change_entries.parquet")
+    order_backfill(spark, work_dir, "2026-03-02", "2026-03-02", table_path=base)
+    want = [("7", "2026-03-02"), ("8", "2026-03-01")]
+    assert stored(spark, f"{base}/orders") == want
+    assert merge_orders(feed(second), f"{base}/orders", f"{base}/rejects", 1) == []
+    assert stored(spark, f"{base}/orders") == want
+    merge_orders(feed(entry(9, "7", "2026-03-01 12:00:00")), f"{base}/orders", f"{base}/rejects", 2)
+    assert stored(spark, f"{base}/orders") == [("7", "2026-03-01"), ("8", "2026-03-01")]

@@ -83,9 +83,6 @@ def test_dau_stream_replayed_batch_changes_nothing(spark, landed, tmp_path):
     dau.merge_launches(logs, table, 7)
     after = sorted(map(tuple, dau.read_dau_table(spark, table).collect()))
     assert before == after
-    dau.compact_days(spark, table, ["2026-03-02", "2026-03-03"])
-    compacted = sorted(map(tuple, dau.read_dau_table(spark, table).collect()))
-    assert before == compacted
 
 
 def test_event_log_stream_equals_batch(spark, landed, tmp_path):
@@ -93,15 +90,6 @@ def test_event_log_stream_equals_batch(spark, landed, tmp_path):
     assert_same(out, SQL["event_log_stream"], landed[0])
 
 
-def test_event_table_compaction_keeps_rows(spark, landed, tmp_path):
-    out = _run_twice(events.event_log_stream, spark, landed, tmp_path)
-    before = sorted(map(tuple, out.collect()))
-    days = sorted({r["log_date"] for r in out.select("log_date").distinct().collect()})
-    events.compact_event_days(spark, str(tmp_path / "out"), days[:3])
-    after = sorted(map(tuple, events.read_event_table(spark, str(tmp_path / "out")).collect()))
-    assert before == after
-
-
 def test_event_hourly_stream_equals_batch(spark, landed, tmp_path):
     out = _run_twice(events.event_hourly_stream, spark, landed, tmp_path)
     assert_same(out, SQL["event_hourly_stream"], landed[0])
