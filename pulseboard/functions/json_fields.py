@@ -27,7 +27,7 @@ INT_FIELDS = {
     "pageId": T.IntegerType(),
     "nextPageId": T.IntegerType(),
     "itemId": T.LongType(),
-    "ts": T.DecimalType(20, 3),
+    "ts": T.DoubleType(),  # a decimal type would take text as well
 }
 
 _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in TEXT_FIELDS])

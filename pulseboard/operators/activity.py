@@ -38,6 +38,20 @@ def on_days(first: str, last: str, ms_col: str = "received_ms") -> Column:
     return (F.col(ms_col) >= F.lit(lo)) & (F.col(ms_col) < F.lit(hi))
 
 
+def until_day(day: str, ms_col: str = "received_ms") -> Column:
+    """Predicate: the instant falls on the UTC day or before it."""
+    return F.col(ms_col) < F.lit(day_bounds_ms(day)[1])
+
+
+#: Registers of a user sketch, as a power of two: 64 KB at most, and a standard error below 0.5%.
+SKETCH_SIZE = 16
+
+
+def user_sketch(key: str = "uid") -> Column:
+    """A mergeable sketch of the distinct users."""
+    return F.hll_sketch_agg(key, SKETCH_SIZE)
+
+
 def previous_day(day: str) -> str:
     """The calendar day before a 'yyyy-MM-dd' day."""
     import datetime as dt

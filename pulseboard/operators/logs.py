@@ -73,7 +73,7 @@ def parse_logs(app_logs: DataFrame, with_ints: bool = False) -> DataFrame:
             n("pageId").alias("page_id"),
             n("nextPageId").alias("next_page_id"),
             n("itemId").alias("item_id"),
-            n("ts").alias("client_ts"),
+            n("ts").try_cast("decimal(20,3)").alias("client_ts"),
         ]
     return parsed.select(*cols)
 

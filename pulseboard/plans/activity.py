@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions import has_user, label, whole_years
 from pulseboard.operators.activity import (
+    until_day,
+    user_sketch,
     active_days,
     first_launch_per_day,
     first_seen,
@@ -86,7 +88,7 @@ def launch_count(spark: SparkSession, data_dir: str, report_date: str | None = N
 def new_users(spark: SparkSession, data_dir: str, report_date: str | None = None) -> DataFrame:
     """Users whose first launch ever falls on the report date."""
     day = report_day_or_latest(spark, data_dir, report_date)
-    firsts = first_seen(launches(spark, data_dir), "uid")
+    firsts = first_seen(launches(spark, data_dir).where(until_day(day)), "uid")
     count = firsts.where(F.col("first_day") == day).agg(F.count(F.lit(1)).alias("new_users"))
     return _one_row(day, count, "new_users")
 
@@ -94,7 +96,7 @@ def new_users(spark: SparkSession, data_dir: str, report_date: str | None = None
 def new_devices(spark: SparkSession, data_dir: str, report_date: str | None = None) -> DataFrame:
     """Devices whose first launch ever (with or without a user) falls on the date."""
     day = report_day_or_latest(spark, data_dir, report_date)
-    rows = startup_logs(logs(spark, data_dir)).where(F.col("mid").isNotNull())
+    rows = startup_logs(logs(spark, data_dir)).where(F.col("mid").isNotNull() & until_day(day))
     firsts = first_seen(rows, "mid")
     count = firsts.where(F.col("first_day") == day).agg(F.count(F.lit(1)).alias("new_devices"))
     return _one_row(day, count, "new_devices")
@@ -243,22 +245,15 @@ def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_end.where(F.col("dau") > 0).select("day", "dau", "wau")
 
 
-#: Relative standard deviation of the HyperLogLog++ sketch behind dau_approx.
-DAU_APPROX_RSD = 0.01
-
-
 def dau_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate daily active users per day from a HyperLogLog++ sketch.
+    """Approximate daily active users per day from a HyperLogLog sketch.
 
-    The sketch's relative standard deviation is 1%, so an estimate stays
-    within 3% of the exact count with three-sigma confidence; small counts
-    are estimated by linear counting and are nearly exact. Repeated rows
-    leave a sketch unchanged.
+    The estimate's standard error is below half a percent, so that 3% are out of reach.
+    Small counts are nearly exact. Repeated rows leave a sketch unchanged.
     """
     rows = launches(spark, data_dir)
-    return rows.groupBy(F.col("log_date").alias("day")).agg(
-        F.approx_count_distinct("uid", DAU_APPROX_RSD).cast("long").alias("approx_dau")
-    )
+    users = F.hll_sketch_estimate(user_sketch())
+    return rows.groupBy(F.col("log_date").alias("day")).agg(users.alias("approx_dau"))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

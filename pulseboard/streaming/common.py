@@ -103,14 +103,42 @@ def unseen_rows(
     return batch.join(earlier, key, "left_anti")
 
 
-def write_batch(df: DataFrame, path: str, day_col: str, epoch_id: int, fmt: str = "parquet") -> None:
-    """Write a batch's rows into its own (day, batch_id) partitions, replacing them."""
+#: Keys of a batch that are looked up by value, at most; more keys are joined.
+LOOKED_UP = 10_000
+
+
+def rows_with_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have a key of ``rows``.
+
+    The few keys of a common batch become a filter in the scan. Files written with
+    ``indexed`` are skipped by it when their Bloom filter has none of the keys.
+    """
+    some = [r[0] for r in rows.select(key).distinct().limit(LOOKED_UP + 1).collect()]
+    if len(some) <= LOOKED_UP:
+        return stored.where(F.col(key).isin(some))
+    return stored.join(rows.select(key), key, "left_semi")
+
+
+def write_batch(
+    df: DataFrame,
+    path: str,
+    day_col: str,
+    epoch_id: int,
+    fmt: str = "parquet",
+    indexed: str | None = None,
+) -> None:
+    """Write a batch's rows into its own (day, batch_id) partitions, replacing them.
+
+    ``indexed`` names a column whose values get a Bloom filter in each file.
+    """
+    options = {f"parquet.bloom.filter.enabled#{indexed}": True, "parquet.bloom.filter.adaptive.enabled": True}
     (
         df.withColumn(BATCH_COL, F.lit(epoch_id).cast("long"))
         .hint("rebalance", day_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col, BATCH_COL)
+        .options(**(options if indexed else {}))
         .format(fmt)
         .save(path)
     )
@@ -151,7 +179,8 @@ def append_improvements(
     and readers take, per key, the row with the smallest (or largest)
     ``rank()`` struct. A row of this batch is written when its key is new in
     ``days`` or it beats the best stored row of earlier batches; the stored
-    side reads only the key and rank columns of those days. So a batch costs
+    side reads only the key and rank columns of those days, and by the last of
+    ``keys`` only files that may have one of the batch's. So a batch costs
     what it brings and what its days hold, and a replayed batch rewrites its
     own partitions.
     """
@@ -159,13 +188,13 @@ def append_improvements(
     if stored is not None:
         pick = F.min if smallest_wins else F.max
         best = (
-            stored.where(F.col(BATCH_COL) != F.lit(epoch_id))
+            rows_with_keys(stored.where(F.col(BATCH_COL) != F.lit(epoch_id)), rows, keys[-1])
             .groupBy(*keys)
             .agg(pick(rank()).alias("_best"))
         )
         beats = rank() < F.col("_best") if smallest_wins else rank() > F.col("_best")
         rows = rows.join(best, keys, "left").where(F.col("_best").isNull() | beats).drop("_best")
-    write_batch(rows, path, day_col, epoch_id)
+    write_batch(rows, path, day_col, epoch_id, indexed=keys[-1])
 
 
 def calendar_days(first_day: str, last_day: str) -> list[str]:

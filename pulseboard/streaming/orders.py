@@ -38,6 +38,7 @@ from pulseboard.streaming.common import (
     BATCH_COL,
     batch_key,
     job_paths,
+    rows_with_keys,
     run_until_done,
     start_batches,
     unseen_rows,
@@ -103,7 +104,7 @@ def merge_orders(batch: DataFrame, table_path: str, rejects_path: str, epoch_id:
     rows = with_moves(order_rows(batch), table_path, epoch_id).persist()
     days = sorted(r[0] for r in rows.select("create_date").distinct().collect())
     if days:
-        write_batch(rows, table_path, "create_date", epoch_id)
+        write_batch(rows, table_path, "create_date", epoch_id, indexed="id")
     rows.unpersist()
     return days
 
@@ -132,8 +133,7 @@ def move_rows(rows: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
     """As ``with_moves``, against the given stored rows."""
     kept = ~F.coalesce(F.col("removed"), F.lit(False))
     last = (
-        stored.where(kept)
-        .join(rows.select(key), key, "left_semi")
+        rows_with_keys(stored.where(kept), rows, key)
         .groupBy(key)
         .agg(F.max(F.struct(insert_rank().alias("rank"), F.col("create_date").alias("day"))).alias("old"))
     )

@@ -7,7 +7,7 @@ import pytest
 
 from pulseboard.plans import activity, baskets, dashboard, logs, orders, payments, sales, sessions
 from pulseboard.plans.sql import load_sql
-from pulseboard.streaming import dau, events, ingest, live, publish, wide_orders
+from pulseboard.streaming import dau, events, first_seen, ingest, live, publish, wide_orders
 from pulseboard.streaming import orders as order_jobs
 
 from tests.compare import JSON_COLUMNS, assert_same
@@ -83,6 +83,7 @@ REPORTS = {
     "topic_publish": publish.topic_publish,
     "order_backfill": order_jobs.order_backfill,
     "live_metrics_stream": live.live_metrics_stream,
+    "first_seen_stream": first_seen.first_seen_stream,
 }
 
 SQL = load_sql()
