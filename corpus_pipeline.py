@@ -8,6 +8,9 @@ Each stage takes ``(spark, docs, data_dir)`` and returns documents with the same
 columns, the last one sequences. ``run`` writes every stage's result to the
 session's shared folder and reads it again, so that a lost executor costs the
 current stage at most.
+
+Null, shared and repeated ids are no obstacle: every decision is made on a row's text, and
+of repeated rows one stays. Null texts go first. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -26,13 +29,18 @@ def with_document(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that can be in no language: null texts and those without a letter.
+    """Drop documents that can be in no language, null texts and those without a letter, and
+    fill in the language of those without a label.
 
-    A corpus without labels teaches no language, and all its other texts stay.
+    A corpus without labels teaches no language: all its other texts stay, without one.
     """
     model = language.fit_languages(docs)
     found = language.identify_languages(with_document(docs), model, keep=("document",))
-    return found.where(F.col("letters") > 0).select("document.*")
+    known = F.when(F.col("lang") != language.UNKNOWN, F.col("lang"))
+    filled = {"lang": F.coalesce(F.col("document.lang"), known)}
+    return found.where(F.col("letters") > 0).select(
+        *[filled.get(c, F.col("document")[c]).alias(c) for c in docs.columns]
+    )
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +49,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_leaked_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontaminate.find_test_items(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that contain a benchmark item.
+
+    Texts are told apart by a digest, since ids may be null or shared.
+    """
+    digest = F.sha2("text", 256)
+    texts = docs.select(digest.alias("digest"), "text")
+    leaks = decontaminate.find_test_items(texts, read(spark, data_dir, "benchmark"), id_col="digest")
+    return docs.join(leaks.select("doc_id").distinct().toDF("leaked"), digest == F.col("leaked"), "left_anti")
 
 
 def cut_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -204,7 +204,9 @@ def identify_languages(
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, most_bytes=SLICE_BYTES):
-            words = find_words(texts)
+            # Marks alone, as after a digit or a sign, are no letters.
+            lettered = pc.match_substring_regex(texts, r"\pL")
+            words = find_words(pc.if_else(lettered, texts, pa.scalar("", texts.type)))
             count, n = rows.num_rows, len(words.begins)
             share = np.zeros((count, len(languages) + 1))
             sizes = np.append(0, np.cumsum(words.ends - words.begins))

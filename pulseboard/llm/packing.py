@@ -26,6 +26,9 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+#: The special token of the byte-level vocabulary, whose id follows those of the others.
+SPECIAL = "<|endoftext|>"
+
 #: Stands between words that are encoded together: white space that no token joins.
 BREAK = "\x0b"
 
@@ -43,13 +46,18 @@ def read_encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
-        "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)}
     )
 
 
-def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(
+    encoding: tiktoken.Encoding, texts: pa.Array, special: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """All token ids in one array, and where each text's ids start (one more than texts).
 
+    With ``special`` the special token's string in a text gets its id; otherwise it is
+    text like any other.
+
     A byte-level encoding never joins a letter and the space after it into one
     token, so texts are cut at spaces and each distinct word is encoded once.
     Where white space follows a space, the split depends on the whole run and
@@ -68,7 +76,8 @@ def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarr
     codes[first] = opening.indices.to_numpy()
     codes[~first] = spaced.indices.to_numpy() + len(opening.dictionary)
 
-    whole = np.array([w[:1] == " " and not w[1:2].strip() or BREAK in w for w in words])
+    whole = np.array([w[:1] == " " and not w[1:2].strip() or BREAK in w or special and SPECIAL in w for w in words])
+    allowed = {SPECIAL} if special else set()
     for i in np.flatnonzero(whole):
         words[i] = ""
     joined = encoding.encode_to_numpy(BREAK.join(words) + BREAK, disallowed_special=())
@@ -82,7 +91,9 @@ def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarr
     if len(at):
         each = np.split(ids, ends[1:-1])
         for i in at:
-            each[i] = np.array(encoding.encode_ordinary(texts[i].as_py()), dtype="<u4")
+            each[i] = encoding.encode_to_numpy(
+                texts[i].as_py(), allowed_special=allowed, disallowed_special=()
+            ).astype("<u4")
         ids = np.concatenate(each)
         ends = np.concatenate(([0], np.cumsum([len(x) for x in each])))
     return ids, ends
@@ -102,7 +113,7 @@ def pack_documents(
     row per piece: ``doc_id``, ``start`` (ids of the document before it),
     ``length``, ``tokens`` (binary, little-endian unsigned 32-bit ids),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (0, as each piece fills a
-    sequence). ``length`` is also the bucket a piece belongs to.
+    sequence). The special token's string in a text becomes that token. ``length`` is also the bucket a piece belongs to.
 
     A null or empty text is a document of the end id alone. Repeated rows are
     packed again, each into sequences of its own; a null id stays null; other
@@ -119,7 +130,7 @@ def pack_documents(
         )
         end = np.array([end_id], dtype="<u4").tobytes()
         for rows, texts in text_slices(batches):
-            ids, ends = encode_texts(encoding, texts)
+            ids, ends = encode_texts(encoding, texts, special=True)
             raw = memoryview(ids.tobytes())
             of, start, length, total, tokens = [], [], [], [], []
             for i in range(rows.num_rows):

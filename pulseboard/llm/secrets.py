@@ -45,8 +45,9 @@ FORMS = (
     Form("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 
-#: Runs of at least 20 key characters that hold a digit.
-KEY_RUN = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+#: Runs of at least 20 key characters. Only those that hold a digit are tested; asking for
+#: it in the pattern would look through a long run again from each of its characters.
+KEY_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -67,6 +68,36 @@ ENCODINGS = (
 STEPS, LAST_STEP = 20, 400
 
 
+#: An array is copied whenever it grows, so a scan gathers its states in blocks of this size.
+BLOCK = 512
+
+
+def scan(values: Column, zero: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each value, as an aggregate passes through them."""
+
+    def of_block(before: Column, block: Column) -> Column:
+        return F.aggregate(
+            block,
+            F.array(before),
+            lambda states, value: F.concat(states, F.array(step(F.element_at(states, -1), value))),
+            lambda states: F.slice(states, 2, BLOCK),
+        )
+
+    def of_blocks(values: Column) -> Column:
+        last = F.greatest(F.floor((F.size(values) - 1) / BLOCK), F.lit(0)).cast("int")
+        return F.aggregate(
+            F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(values, n * BLOCK + 1, BLOCK)),
+            F.array(F.array(zero)),
+            lambda states, block: F.concat(
+                states, F.array(of_block(F.element_at(F.element_at(states, -1), -1), block))
+            ),
+            lambda states: F.flatten(F.slice(states, F.lit(2), F.size(states))),
+        )
+
+    # One pass over a one-element array keeps the values from being computed for each block.
+    return F.flatten(F.transform(F.array(values), of_blocks))
+
+
 def found_spans(text: Column, kind: str, pattern: str, keep: Callable[[Column, Column], Column], group: int = 0) -> Column:
     """Spans of a pattern's matches, leftmost first and without overlap, in characters.
 
@@ -75,29 +106,58 @@ def found_spans(text: Column, kind: str, pattern: str, keep: Callable[[Column, C
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    steps = F.arrays_zip(
-        F.transform(gaps, F.length).alias("gap"),
-        F.transform(hits, F.length).alias("size"),
-        groups.alias("value"),
+    sizes = F.zip_with(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)),
+        hits,
+        lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("size")),
     )
-    nothing = F.array().cast(SPANS)
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.coalesce(step["size"], F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"))
-        counts = step["value"].isNotNull() & keep(step["value"], F.length(step["value"]))
-        return F.struct(
-            end.alias("at"),
-            F.when(counts, F.concat(state["spans"], F.array(span)))
-            .otherwise(state["spans"])
-            .alias("spans"),
-        )
+    def move(at: Column, next_one: Column) -> Column:
+        start = at["end"] + next_one["gap"]
+        return F.struct(start.alias("start"), (start + next_one["size"]).alias("end"))
+
+    begin = F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"))
+    each = F.zip_with(
+        scan(sizes, begin, move),
+        groups,
+        lambda at, value: F.when(
+            keep(value, F.length(value)),
+            F.struct(F.lit(kind).alias("kind"), at["start"].alias("start"), at["end"].alias("end")),
+        ),
+    )
+    spans = F.filter(each, lambda span: span.isNotNull())
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("spans"))
-    spans = F.aggregate(steps, start, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(nothing)
+
+def with_rank(spans: Column, rank: int) -> Column:
+    """Spans as structs that sort by start and then by the rank of their kind."""
+    return F.transform(
+        spans,
+        lambda s: F.struct(
+            s["start"].alias("start"), F.lit(rank).alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")
+        ),
+    )
+
+
+def without_overlap(ranked: Column, last: int) -> Column:
+    """Spans with their ranks, in order, without those of the last rank that overlap others."""
+    ends = scan(
+        ranked,
+        F.lit(0).cast("long"),
+        lambda end, x: F.when(x["rank"] < last, F.greatest(end, x["end"])).otherwise(end),
+    )
+    starts = scan(
+        F.reverse(ranked),
+        F.lit((1 << 63) - 1),
+        lambda start, x: F.when(x["rank"] < last, x["start"]).otherwise(start),
+    )
+    each = F.arrays_zip(ranked.alias("span"), ends.alias("end"), F.reverse(starts).alias("start"))
+    alone = F.filter(
+        each,
+        lambda x: (x["span"]["rank"] < last)
+        | ((x["end"] <= x["span"]["start"]) & (x["start"] >= x["span"]["end"])),
+    )
+    return F.transform(alone, lambda x: x["span"])
 
 
 def known_spans(text: Column) -> dict[str, Column]:
@@ -173,6 +233,7 @@ def structured_below(texts: DataFrame, false_share: float) -> dict[int, float]:
     tokens = texts.where(F.col("text").rlike(KEY_RUN)).select(
         F.explode(F.regexp_extract_all("text", F.lit(KEY_RUN), F.lit(0))).alias("token")
     )
+    tokens = tokens.where(F.col("token").rlike("[0-9]"))
     step = F.floor(-STEPS * F.log10(F.greatest(F.col("p"), F.lit(1e-30))))
     counts = (
         tokens.select(length_class(F.length("token")).alias("class"), randomness(F.col("token")).alias("p"))
@@ -221,29 +282,21 @@ def find_secrets(
     text = F.col("text")
 
     def looks_random(token: Column, size: Column) -> Column:
-        return F.coalesce(randomness(token) > limits[length_class(size)], F.lit(False))
+        random = F.coalesce(randomness(token) > limits[length_class(size)], F.lit(False))
+        return F.when(token.rlike("[0-9]"), random).otherwise(False)
 
     found = texts.withColumns(
         {**known_spans(text), "random": found_spans(text, "random", KEY_RUN, looks_random)}
     )
-    known = found.select(
-        "row", F.concat(*[F.col(form.kind) for form in FORMS]).alias("known"), "random"
-    )
-    new = F.filter(
-        "random",
-        lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
-    )
-    # array_sort by start keeps kinds in order: the rank of the kind breaks ties.
-    order = F.array(*[F.lit(form.kind) for form in FORMS], F.lit("random"))
-    ranked = F.transform(
-        F.concat("known", new),
-        lambda s: F.struct(s["start"], F.array_position(order, s["kind"]), s["kind"], s["end"]),
-    )
+    kinds = [*(form.kind for form in FORMS), "random"]
+    ranked = F.concat(*[with_rank(F.col(kind), rank) for rank, kind in enumerate(kinds)])
+    listed = found.select("row", F.sort_array(ranked).alias("ranked"), F.size("random").alias("new"))
+    last = len(FORMS)
     spans = F.transform(
-        F.sort_array(ranked),
+        F.when(F.col("new") > 0, without_overlap(F.col("ranked"), last)).otherwise(F.col("ranked")),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
-    return known.select("row.*", spans.alias("spans"))
+    return listed.select("row.*", spans.alias("spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

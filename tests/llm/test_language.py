@@ -77,3 +77,12 @@ def test_words_keep_their_positions():
     assert words.starts.tolist() == [0, 0, 3, 5]
     cut = [texts[t][a:b] for t, a, b in zip([1, 1, 1, 2, 2], words.begins, words.ends, strict=True)]
     assert cut == ["Été", "à", "東京", "x", "y"]
+
+
+def test_marks_alone_are_no_letters(make_docs):
+    docs = [(1, "aha aha", "aa"), (2, "oho oho", "bb")]
+    model = fit_languages(make_docs([]).sparkSession.createDataFrame(docs, "doc_id long, text string, lang string"))
+    found = identify_languages(make_docs([(1, "\u2764\ufe0f"), (2, "1\ufe0f\u20e3 2"), (3, "aha\ufe0f")]), model)
+    assert {r.doc_id: (r.lang, r.letters > 0) for r in found.collect()} == {
+        1: ("und", False), 2: ("und", False), 3: ("aa", True)
+    }

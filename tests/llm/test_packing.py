@@ -17,9 +17,7 @@ from pulseboard.llm.packing import encode_texts, pack_documents, piece_lengths,
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +26,9 @@ def encoding():
 
 
 @settings(max_examples=300, deadline=None)
-@given(texts=st.lists(st.text("ab \n\t\x0b\xa0É'1,s"), min_size=1, max_size=4))
+@given(texts=st.lists(st.lists(st.sampled_from([*"ab \n\t\x0b\xa0É'1,s", "<|endoftext|>"])).map("".join), min_size=1, max_size=4))
 def test_word_by_word_encoding_equals_the_tokenizer(tokenizer, encoding, texts):
-    ids, ends = encode_texts(encoding, pa.array(texts, pa.large_string()))
+    ids, ends = encode_texts(encoding, pa.array(texts, pa.large_string()), special=True)
     for i, text in enumerate(texts):
         assert ids[ends[i] : ends[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -64,3 +64,24 @@ def test_texts_of_an_unlabelled_corpus_stay(spark, work_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     left = corpus_pipeline.keep_known_languages(spark, docs, work_dir).collect()
     assert {r.doc_id for r in left} == {1, 4}
+    assert {r.lang for r in left} == {None}
+
+
+def test_languages_are_filled_in(spark, work_dir):
+    rows = [(n, made_up_text(n, 50), "aa") for n in range(5)] + [(5, made_up_text(5, 50), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, work_dir).collect()} == {"aa"}
+
+
+def test_leaked_texts_go_by_text_and_not_by_id(spark, folder):
+    leaked = made_up_text(23, 50) + " " + made_up_text(900, 40)
+    rows = [(None, leaked), (1, leaked), (1, made_up_text(1, 80)), (None, made_up_text(2, 80)), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_leaked_test_items(spark, docs, folder).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, rows[2:]))
+
+
+def test_an_empty_table_gives_no_sequences(spark, folder, tmp_path):
+    spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{tmp_path}/none/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
