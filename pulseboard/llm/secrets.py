@@ -185,38 +185,45 @@ def two_sided(z: Column) -> Column:
     return 2.0 / (1.0 + F.exp(1.5976 * far + 0.07056 * far * far * far))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def randomness(token: Column) -> Column:
     """P-value of a string as evenly random characters of its encoding.
 
     The smallest of three tests' p-values, times three. Null if it has no encoding.
     """
-    alphabet = alphabet_of(token)
-    size = F.length(alphabet).cast("double")
     n = F.length(token).cast("double")
-    codes = F.transform(F.split(token, ""), lambda c: F.position(c, alphabet).cast("double"))
+    zero = F.lit(0.0)
 
-    def from_codes(codes: Column) -> Column:
-        uses = F.transform(
-            F.split(alphabet, ""),
-            lambda c: F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0)),
-        )
-        zero = F.lit(0.0)
-        uneven = F.aggregate(uses, zero, lambda a, b: a + b) * size / n - n
-        chi = (uneven - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+    def total(values: Column) -> Column:
+        return F.aggregate(values, zero, lambda a, b: a + b)
+
+    def of_alphabet(alphabet: Column) -> Column:
+        size = F.length(alphabet).cast("double")
         centre = (size + 1) / 2
-        before, after = F.slice(codes, 1, F.length(token) - 1), F.slice(codes, 2, F.length(token) - 1)
-        turns = F.zip_with(
-            before, after, lambda a, b: ((a > centre) != (b > centre)).cast("double")
-        )
-        runs = (F.aggregate(turns, zero, lambda a, b: a + b) - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
-        products = F.zip_with(before, after, lambda a, b: (a - centre) * (b - centre))
-        serial = F.aggregate(products, zero, lambda a, b: a + b) / (
-            (size * size - 1) / 12 * F.sqrt(n - 1)
-        )
-        worst = F.least(two_sided(F.greatest(chi, zero)), two_sided(runs), two_sided(serial))
-        return F.least(3 * worst, F.lit(1.0))
 
-    return F.when(alphabet.isNotNull(), from_codes(codes))
+        def of_codes(codes: Column) -> Column:
+            uses = F.transform(
+                F.split(alphabet, ""),
+                lambda c: F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0)),
+            )
+            uneven = total(uses) * size / n - n
+            chi = (uneven - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+            before, after = F.slice(codes, 1, F.length(token) - 1), F.slice(codes, 2, F.length(token) - 1)
+            turns = F.zip_with(before, after, lambda a, b: ((a > centre) != (b > centre)).cast("double"))
+            runs = (total(turns) - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
+            products = F.zip_with(before, after, lambda a, b: (a - centre) * (b - centre))
+            serial = total(products) / ((size * size - 1) / 12 * F.sqrt(n - 1))
+            scores = F.array(F.greatest(chi, zero), runs, serial)
+            return F.least(3 * F.array_min(F.transform(scores, two_sided)), F.lit(1.0))
+
+        codes = F.transform(F.split(token, ""), lambda c: F.position(c, alphabet).cast("double"))
+        return F.when(alphabet.isNotNull(), once(codes, of_codes))
+
+    return once(alphabet_of(token), of_alphabet)
 
 
 def length_class(size: Column) -> Column:
