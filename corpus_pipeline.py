@@ -51,9 +51,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_leaked_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item.
 
-    Texts are told apart by a digest, since ids may be null or shared.
+    Texts are told apart by a 64-bit hash, since ids may be null or shared. It is as short as
+    an id, which keeps the joins small.
     """
-    digest = F.sha2("text", 256)
+    digest = F.xxhash64("text")
     texts = docs.select(digest.alias("digest"), "text")
     leaks = decontaminate.find_test_items(texts, read(spark, data_dir, "benchmark"), id_col="digest")
     return docs.join(leaks.select("doc_id").distinct().toDF("leaked"), digest == F.col("leaked"), "left_anti")
