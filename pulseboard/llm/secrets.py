@@ -307,22 +307,40 @@ def find_secrets(
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every span replaced by a mark; a null text stays null."""
+    """The text with every span replaced by a mark; a null text stays null.
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = span["start"] >= state["at"]
+    Spans come in order; those that overlap share a mark. To reach a character, all before
+    it are passed, so gaps are cut from the part of the text that a block of spans covers.
+    """
+
+    def reach(state: Column, span: Column) -> Column:
         return F.struct(
-            F.greatest(state["at"], span["end"].cast("int")).alias("at"),
-            F.when(new, F.concat(state["out"], gap, F.lit(mark)))
-            .otherwise(state["out"])
-            .alias("out"),
+            state["end"].alias("after"),
+            span["start"].cast("int").alias("start"),
+            F.greatest(state["end"], span["end"].cast("int")).alias("end"),
         )
 
-    done = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        cut,
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
-    )
+    def marked(part: Column, base: Column, edge: Column) -> Column:
+        gap = F.substring(part, edge["after"] - base + 1, edge["start"] - edge["after"])
+        return F.when(edge["start"] >= edge["after"], F.concat(gap, F.lit(mark))).otherwise("")
+
+    def of_block(block: Column) -> Column:
+        base = F.element_at(block, 1)["after"]
+        part = F.substring(text, base + 1, F.element_at(block, -1)["end"] - base)
+        # A one-element array keeps the part from being cut again for each span.
+        return F.array_join(
+            F.flatten(
+                F.transform(F.array(part), lambda p: F.transform(block, lambda edge: marked(p, base, edge)))
+            ),
+            "",
+        )
+
+    def of_edges(edges: Column) -> Column:
+        last = F.floor((F.size(edges) - 1) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(edges, n * BLOCK + 1, BLOCK))
+        rest = F.substring(text, F.element_at(edges, -1)["end"] + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks, of_block), ""), rest)
+
+    zero = F.struct(F.lit(0).alias("after"), F.lit(0).alias("start"), F.lit(0).alias("end"))
+    done = F.element_at(F.transform(F.array(scan(spans, zero, reach)), of_edges), 1)
     return F.when(F.size(spans) > 0, done).otherwise(text)
