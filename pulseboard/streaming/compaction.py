@@ -91,8 +91,8 @@ def compact_table(spark: SparkSession, table: DayTable, last_day: str | None = N
     if days:
         merged = table.merge(stored.where(F.col(table.day_col).isin(days)))
         files = constant_map({day: aim[day] for day in days})[F.col(table.day_col)]
-        # All rows of one file meet in one task, which writes nothing else of that day.
-        rows = merged.repartition(F.col(table.day_col), F.pmod(F.xxhash64(table.key), files))
+        # All rows of one file meet in one task. Ranges, unlike hashes, keep large files apart.
+        rows = merged.repartitionByRange(F.col(table.day_col), F.pmod(F.xxhash64(table.key), files))
         replace_days(rows, table.path, table.day_col, days, stored, spread=False)
         stored = read()
     after = files_per_day(stored, table.day_col)
@@ -107,10 +107,18 @@ def compact_table(spark: SparkSession, table: DayTable, last_day: str | None = N
     )
 
 
-def land_in_batches(spark: SparkSession, data_dir: str, folder: str, files: int = 3) -> None:
-    """Copy the stream tables into several files each, as collectors would land them."""
+def land_in_batches(spark: SparkSession, data_dir: str, folder: str, batches: int = 3) -> dict[str, int]:
+    """Copy the stream tables into files as collectors would land them.
+
+    Returns each table's number of files per batch. It follows the table's size, so that
+    files, and the tasks that write them, stay small.
+    """
+    per_batch = {}
     for name in ("app_logs", "change_entries"):
-        read_table(spark, data_dir, name).repartition(files).write.parquet(f"{folder}/{name}.parquet")
+        rows = read_table(spark, data_dir, name)
+        per_batch[name] = max(1, -(-rows.rdd.getNumPartitions() // batches))
+        rows.repartition(batches * per_batch[name]).write.parquet(f"{folder}/{name}.parquet")
+    return per_batch
 
 
 def compact_day_tables(
@@ -127,18 +135,22 @@ def compact_day_tables(
     if base_path is None:
         base_path, checkpoint = job_paths(spark, "day_tables", None, None)
         landed = f"{base_path}/landed"
-        land_in_batches(spark, data_dir, landed)
-        jobs = [(dau.dau_stream, "dau"), (events.event_log_stream, "events"), (orders.order_cdc_stream, "")]
+        per_batch = land_in_batches(spark, data_dir, landed)
+        jobs = [
+            (dau.dau_stream, "dau", "app_logs"),
+            (events.event_log_stream, "events", "app_logs"),
+            (orders.order_cdc_stream, "", "change_entries"),
+        ]
         run_concurrently(
             [
-                lambda job=job, name=name: job(
+                lambda job=job, name=name, source=source: job(
                     spark,
                     landed,
                     table_path=f"{base_path}/{name}".rstrip("/"),
                     checkpoint_path=f"{checkpoint}/{name or 'orders'}",
-                    max_files_per_trigger=1,
+                    max_files_per_trigger=per_batch[source],
                 )
-                for job, name in jobs
+                for job, name, source in jobs
             ]
         )
     tables = day_tables(*(f"{base_path}/{name}" for name in ("dau", "events", "orders")))

@@ -117,3 +117,18 @@ def test_without_tables(spark, data_root, tmp_path):
     assert compaction.compact_day_tables(spark, "", base_path=str(tmp_path)).count() == 0
     result = compaction.compact_day_tables(spark, f"{data_root}/{SMALL}").collect()
     assert all(r.files_after <= r.files_before for r in result)
+
+
+def test_large_tables_land_in_small_files(spark, data_root, tmp_path):
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    size = os.path.getsize(f"{data_root}/{SMALL}/app_logs.parquet")
+    spark.conf.set(setting, size // 10)  # as if the table were ten times what a task reads
+    try:
+        per_batch = compaction.land_in_batches(spark, f"{data_root}/{SMALL}", str(tmp_path))
+    finally:
+        spark.conf.set(setting, usual)
+    rows = [pq.read_metadata(f).num_rows for f in (tmp_path / "app_logs.parquet").glob("*.parquet")]
+    total = pq.read_metadata(f"{data_root}/{SMALL}/app_logs.parquet").num_rows
+    assert len(rows) == 3 * per_batch["app_logs"] and sum(rows) == total
+    assert max(rows) < total / 8
