@@ -7,6 +7,7 @@ their history. Items nobody knows yet are not recommended, and no item twice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,8 @@ from pulseboard.operators.logs import event_logs
 from pulseboard.plans.common import logs
 from pulseboard.session import checkpoint_dir
 
-#: Users scored at once; each takes one number per item of the catalog.
-USERS_AT_ONCE = 256
+#: Users scored at once; each takes one number per cell of the catalog and per item of a cell.
+USERS_AT_ONCE = 2048
 
 
 def learn_items(history: DataFrame, rank: int = 8) -> np.ndarray:
@@ -39,32 +40,100 @@ def learn_items(history: DataFrame, rank: int = 8) -> np.ndarray:
     return np.array(found.column("features").to_pylist(), np.float64)
 
 
+class Catalog:
+    """The items' numbers in cells of alike items.
+
+    A cell's least and greatest numbers limit how well any of its items can suit a user,
+    so most cells can be passed over and the best items are still found exactly.
+    """
+
+    def __init__(self, factors: np.ndarray):
+        # About as many cells as items in each: both grow with the root of the catalog.
+        size = max(64, math.isqrt(len(factors)))
+        cells, parts = [], [np.arange(len(factors))]
+        while parts:
+            part = parts.pop()
+            if len(part) <= size:
+                cells.append(part)
+                continue
+            numbers = factors[part]
+            half = len(part) // 2
+            order = np.argpartition(numbers[:, np.ptp(numbers, axis=0).argmax()], half)
+            parts += [part[order[:half]], part[order[half:]]]
+        self.item = np.concatenate(cells)
+        self.place = np.argsort(self.item)
+        self.factors = factors[self.item]
+        self.start = np.cumsum([0, *map(len, cells)])
+        self.low = np.minimum.reduceat(self.factors, self.start[:-1])
+        self.high = np.maximum.reduceat(self.factors, self.start[:-1])
+
+    def limits(self, taste: np.ndarray) -> np.ndarray:
+        """For each user and cell a score that no item of the cell exceeds."""
+        rounding = 1e-12 * np.abs(taste) @ np.maximum(np.abs(self.low), np.abs(self.high)).max(0)
+        return np.maximum(taste, 0) @ self.high.T + np.minimum(taste, 0) @ self.low.T + rounding[:, None]
+
+    def best(self, user: np.ndarray, item: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The best ``k`` items outside each user's history, which is given as pairs in
+        order of users, numbered from 0.
+
+        Returns users, ranks from 0, items and scores; ties go to the smaller item.
+        """
+        length = np.bincount(user)
+        place = self.place[item]
+        taste = np.add.reduceat(self.factors[place], np.cumsum(length) - length) / length[:, None]
+        limit = self.limits(taste)
+        by_place = np.argsort(place)
+        seen, seen_by = place[by_place], user[by_place]
+        ends = np.searchsorted(seen, self.start)
+        top = np.full((len(length), k), -np.inf)  # each user's best scores so far, the least first
+        row = np.empty(len(length), np.int64)
+        found = []
+        for cell in np.argsort(-limit.mean(0)):
+            start, end = self.start[cell], self.start[cell + 1]
+            users = np.flatnonzero(limit[:, cell] >= top[:, 0])
+            if not len(users):
+                continue
+            score = taste[users] @ self.factors[start:end].T
+            row[:] = -1
+            row[users] = np.arange(len(users))
+            own = slice(ends[cell], ends[cell + 1])
+            asked = row[seen_by[own]] >= 0
+            score[row[seen_by[own]][asked], seen[own][asked] - start] = -np.inf
+            better = score.max(1) >= top[users, 0]
+            users, score = users[better], score[better]
+            most = np.partition(score, -k, axis=1)[:, -k:] if end - start > k else score
+            top[users] = np.sort(np.hstack([top[users], most]), axis=1)[:, -k:]
+            at, column = np.nonzero((score >= top[users, :1]) & (score > -np.inf))
+            found.append((users[at], self.item[start + column], score[at, column]))
+        user, item, score = map(np.concatenate, zip(*found))
+        order = np.lexsort((item, -score, user))
+        user, item, score = user[order], item[order], score[order]
+        rank = np.arange(len(user)) - np.searchsorted(user, user)
+        return tuple(x[rank < k] for x in (user, rank, item, score))
+
+
 def best_unseen(history: DataFrame, factors: np.ndarray, k: int) -> DataFrame:
     """The ``k`` items per user that are most like their history and not in it.
 
     Returns ``uid``, ``rank`` from 1, ``item`` and ``score``; ties go to the smaller number.
     """
+    catalog = Catalog(factors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, USERS_AT_ONCE):
                 batch = whole.slice(start, USERS_AT_ONCE)
                 seen = batch.column("items")
-                length = np.array([len(items) for items in seen])
-                user = np.repeat(np.arange(len(length)), length)
-                item = seen.flatten().to_numpy()
-                taste = np.add.reduceat(factors[item], np.cumsum(length) - length)
-                score = taste @ factors.T / length[:, None]
-                score[user, item] = -np.inf
-                top = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                best = np.take_along_axis(score, top, 1)
-                row, place = np.nonzero(np.isfinite(best))
+                length = seen.value_lengths().to_numpy()
+                user, rank, item, score = catalog.best(
+                    np.repeat(np.arange(len(length)), length), seen.flatten().to_numpy(), k
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("uid").take(pa.array(row)),
-                        pa.array(place + 1, pa.int32()),
-                        pa.array(top[row, place], pa.int32()),
-                        pa.array(best[row, place]),
+                        batch.column("uid").take(pa.array(user)),
+                        pa.array(rank + 1, pa.int32()),
+                        pa.array(item, pa.int32()),
+                        pa.array(score),
                     ],
                     ["uid", "rank", "item", "score"],
                 )
@@ -79,7 +148,7 @@ def item_recommendations(
     """``k`` new items for every user with events before ``day`` (UTC), best first.
 
     Without a day the last one with events is taken. The driver and each task hold the
-    items' numbers, 64 bytes an item, which grow with the catalog but not with the logs.
+    items' numbers, 80 bytes an item, which grow with the catalog but not with the logs.
     """
     checkpoint_dir(spark)
     events = (

@@ -7,8 +7,10 @@ import json
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from pulseboard.operators.logs import decode_events
-from pulseboard.plans.recommend import item_recommendations
+from pulseboard.plans.recommend import Catalog, item_recommendations
 from pulseboard.schemas import APP_LOGS
 from pulseboard.sources import read_table
 
@@ -63,3 +65,26 @@ def test_hits_on_the_last_day(spark, data_root):
         assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
         hits += len(items & later[uid])
     assert hits >= reached / 2
+
+
+def test_best_items_are_exact_and_far_cells_are_passed_over():
+    rng = np.random.default_rng(5)
+    factors = rng.normal(size=(3000, 4)).round(1)  # rounded, so that scores tie
+    history = [rng.choice(3000, n, replace=False) for n in (1, 3, 40, 2995, 3000, 7)]
+    user, item = np.repeat(np.arange(6), [len(x) for x in history]), np.concatenate(history)
+    found = list(zip(*(x.tolist() for x in Catalog(factors).best(user, item, 10))))
+    for n, items in enumerate(history):
+        score = factors @ factors[items].mean(0)
+        left = np.setdiff1d(np.arange(3000), items)
+        own = [r for r in found if r[0] == n]
+        assert [r[1] for r in own] == list(range(min(10, len(left))))
+        assert np.allclose([r[3] for r in own], np.sort(score[left])[::-1][:10])
+        assert not {r[2] for r in own} & {*items.tolist()}
+
+    # Items of a far cell that are changed behind its limits are never looked at.
+    catalog = Catalog(factors)
+    one = [x.tolist() for x in catalog.best(np.array([0]), np.array([8]), 10)]
+    far = catalog.limits(factors[8:9])[0].argsort()[: len(catalog.low) // 2]
+    for cell in far:
+        catalog.factors[catalog.start[cell] : catalog.start[cell + 1]] = 1e6
+    assert [x.tolist() for x in catalog.best(np.array([0]), np.array([8]), 10)] == one
