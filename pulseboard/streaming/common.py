@@ -126,19 +126,23 @@ def write_batch(
     epoch_id: int,
     fmt: str = "parquet",
     indexed: str | None = None,
+    spread: bool = True,
 ) -> None:
     """Write a batch's rows into its own (day, batch_id) partitions, replacing them.
 
-    ``indexed`` names a column whose values get a Bloom filter in each file.
+    ``indexed`` names a column whose values get a Bloom filter in each file. ``spread``
+    sizes the files; without it each task writes one for each of its days. Text is
+    written in gzip files.
     """
     options = {f"parquet.bloom.filter.enabled#{indexed}": True, "parquet.bloom.filter.adaptive.enabled": True}
+    rows = df.withColumn(BATCH_COL, F.lit(epoch_id).cast("long"))
+    if spread:
+        rows = rows.hint("rebalance", day_col)
     (
-        df.withColumn(BATCH_COL, F.lit(epoch_id).cast("long"))
-        .hint("rebalance", day_col)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col, BATCH_COL)
-        .options(**(options if indexed else {}))
+        .options(**(options if indexed else {}), **({"compression": "gzip"} if fmt == "text" else {}))
         .format(fmt)
         .save(path)
     )

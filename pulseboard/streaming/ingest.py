@@ -3,7 +3,7 @@
 Every message is stamped once with its receive time. Outputs, each in
 (log_date, batch_id) partitions:
 
-* ``archive``    -- every parsable log as a JSON line
+* ``archive``    -- every parsable log as a JSON line, in gzip files
   ``{"msg_id", "received_ms", "route", "log"}``, ``log`` being the stamped object;
 * ``startup``, ``event`` -- the routed logs (msg_id, log_date, stamped);
 * ``quarantine`` -- bodies that are not JSON objects (msg_id, received_ms, body);
@@ -62,14 +62,22 @@ def output_paths(base: str) -> dict[str, str]:
     return {n: f"{base}/{n}" for n in ("archive", "startup", "event", "quarantine", "ledger")}
 
 
+def once_by_time(logs: DataFrame) -> DataFrame:
+    """One row per message, in order of time across partitions.
+
+    Copies share their receive time, so they meet in the same shuffle that brings each
+    day's rows into few partitions. Outputs by day can then be written without another.
+    """
+    return logs.repartitionByRange("received_ms", "msg_id").dropDuplicates(["received_ms", "msg_id"])
+
+
 def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
     """Stamp, archive, route and quarantine one batch of received logs."""
     paths = output_paths(base)
-    stamped = (
-        stamp_and_route(batch, keep_body=True)
-        .dropDuplicates(["msg_id"])
-        .persist()
-    )
+    # The batch has a session of its own. Its cached rows may lie in as few partitions as
+    # their size needs, so that the outputs get few files.
+    batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+    stamped = stamp_and_route(once_by_time(batch), keep_body=True).persist()
     new = unseen_rows(
         stamped, paths["ledger"], LEDGER_SCHEMA, "msg_id", "log_date", epoch_id,
         time_col="received_ms",
@@ -77,6 +85,8 @@ def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
     # Materialize once, so the concurrent writes below share it instead of
     # each recomputing the batch.
     new.count()
+    # Looking up earlier messages may have dealt the rows out by their ids.
+    spread = new is not stamped
     # The stamped log is already JSON text: splice it in as the "log" field
     # instead of parsing it again.
     head = F.to_json(F.struct("msg_id", "received_ms", "route"))
@@ -100,13 +110,14 @@ def ingest_batch(batch: DataFrame, base: str, epoch_id: int) -> None:
     ]
     run_concurrently(
         [
-            (lambda df=df, path=path, fmt=fmt: write_batch(df, path, "log_date", epoch_id, fmt=fmt))
+            (lambda df=df, path=path, fmt=fmt: write_batch(df, path, "log_date", epoch_id, fmt=fmt, spread=spread))
             for df, path, fmt in outputs
         ]
     )
     # The ledger is written last: a batch replayed after a failure rewrites
     # its own partitions of every output, whatever was written before.
-    write_batch(new.select("msg_id", "received_ms", "log_date"), paths["ledger"], "log_date", epoch_id)
+    ledger = new.select("msg_id", "received_ms", "log_date")
+    write_batch(ledger, paths["ledger"], "log_date", epoch_id, spread=spread)
     new.unpersist()
     stamped.unpersist()
 

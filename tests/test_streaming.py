@@ -168,3 +168,15 @@ def test_sale_detail_rebuild_of_one_day_keeps_the_others(spark, data_root, tmp_p
     assert {r["dt"] for r in day.collect()} == {"2026-03-04"}
     stored = read_partitioned(spark, table, SALE_DETAIL_SCHEMA, "dt").select(*day.columns)
     assert sorted(map(tuple, stored.collect())) == full
+
+
+def test_ingested_logs_lie_in_few_compressed_files(spark, data_root, tmp_path):
+    out = ingest.log_ingest_stream(
+        spark, f"{data_root}/sf0.01", table_path=str(tmp_path / "out"), checkpoint_path=str(tmp_path / "cp")
+    )
+    text = sum(len(r.stamped) for r in out.select("stamped").collect() if r.stamped)
+    archived = [f for f in (tmp_path / "out" / "archive").rglob("part-*")]
+    assert sum(f.stat().st_size for f in archived) < text / 3
+    days = out.select("log_date").distinct().count()
+    # Each task writes whole stretches of time, so only days at their ends are cut.
+    assert len(archived) <= days + spark.sparkContext.defaultParallelism
