@@ -184,7 +184,7 @@ def replay_days(spark: SparkSession, base: str, first_day: str, last_day: str) -
     if archive is None:
         raise ValueError(f"no log archive under {base}")
     logs = (
-        archive.where(F.col("log_date").between(first_day, last_day))
+        once_by_time(archive.where(F.col("log_date").between(first_day, last_day)))
         .select(
             "msg_id",
             "log_date",
@@ -193,7 +193,6 @@ def replay_days(spark: SparkSession, base: str, first_day: str, last_day: str) -
                 F.try_variant_get(F.try_parse_json(F.col("log")), "$.logType", "string")
             ).alias("route"),
         )
-        .dropDuplicates(["msg_id"])
         .checkpoint(eager=True)
     )
     days = [r[0] for r in logs.select("log_date").distinct().collect()]
@@ -202,7 +201,7 @@ def replay_days(spark: SparkSession, base: str, first_day: str, last_day: str) -
     def replace(route: str) -> None:
         stored = read_partitioned(spark, paths[route], ROUTED_SCHEMA, "log_date", days)
         rows = logs.where(F.col("route") == route).select("msg_id", "stamped", "log_date")
-        replace_days(rows, paths[route], "log_date", days, stored)
+        replace_days(rows, paths[route], "log_date", days, stored, spread=False)
 
     if days:
         run_concurrently([(lambda r=r: replace(r)) for r in ROUTES])

@@ -4,6 +4,8 @@ rows, on copies arriving in later batches, or on a replayed batch."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pyarrow as pa
@@ -180,3 +182,14 @@ def test_ingested_logs_lie_in_few_compressed_files(spark, data_root, tmp_path):
     days = out.select("log_date").distinct().count()
     # Each task writes whole stretches of time, so only days at their ends are cut.
     assert len(archived) <= days + spark.sparkContext.defaultParallelism
+
+
+def test_copies_meet_in_the_shuffle_that_orders_logs_by_day(spark, tmp_path):
+    rows = [(n % 600, n % 600 * 7_200_000, f"text {n % 600}") for n in range(900)]
+    logs = spark.createDataFrame(rows, "msg_id long, received_ms long, body string")
+    logs.write.parquet(f"{tmp_path}/logs")
+    once = ingest.once_by_time(spark.read.parquet(f"{tmp_path}/logs"))
+    assert sorted(map(tuple, once.select("msg_id", "received_ms", "body").collect())) == sorted(set(rows))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        once.explain()
+    assert plan.getvalue().count("Exchange ") == 1
